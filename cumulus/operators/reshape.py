@@ -53,6 +53,15 @@ def previous_day_columns(days: Sequence[DayColumn],
     return out
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def date_sql(d: dt.date | None) -> str:
+    return f"DATE'{d.isoformat()}'" if d is not None else "CAST(NULL AS DATE)"
+
+
 def unpivot_days(df: DataFrame, value_name: str, style: str = "stored",
                  row_order: Sequence[dt.date] | None = None,
                  keep: Sequence[str] | None = None) -> DataFrame:
@@ -62,25 +71,28 @@ def unpivot_days(df: DataFrame, value_name: str, style: str = "stored",
     ``<value_name>_prev``, the value on the previous panel row of the same
     wide row, so daily changes need no window (and no shuffle) later.
     ``keep`` lists further identifier columns to carry through unchanged.
+
+    The per-day structs are written as one SQL expression, so a header of
+    hundreds of days costs one call into the JVM rather than one per day.
     """
     days = day_columns(df, style)
     prev = previous_day_columns(days, row_order) if row_order is not None else None
     elements = []
     for c in days:
-        fields = [_date_literal(c.date).alias("date"),
-                  F.col(c.name).cast("long").alias(value_name)]
+        fields = [f"'date', {date_sql(c.date)}",
+                  f"'{value_name}', CAST({quoted(c.name)} AS BIGINT)"]
         if prev is not None:
             p = prev[c.name]
-            prev_value = F.col(p).cast("long") if p is not None else F.lit(None).cast("long")
-            fields.append(prev_value.alias(f"{value_name}_prev"))
-        elements.append(F.struct(*fields))
+            prev_sql = f"CAST({quoted(p)} AS BIGINT)" if p is not None else "CAST(NULL AS BIGINT)"
+            fields.append(f"'{value_name}_prev', {prev_sql}")
+        elements.append(f"named_struct({', '.join(fields)})")
     ids = location_columns() + [F.col(k) for k in (keep or [])]
     if not elements:
         empty = [F.lit(None).cast("date").alias("date"), F.lit(None).cast("long").alias(value_name)]
         if prev is not None:
             empty.append(F.lit(None).cast("long").alias(f"{value_name}_prev"))
         return df.select(*ids, *empty).where(F.lit(False))
-    return df.select(*ids, F.inline(F.array(*elements)))
+    return df.select(*ids, F.expr(f"inline(array({', '.join(elements)}))"))
 
 
 def stack_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],

@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.expressions import growth_percent, guarded_percent
 from cumulus.operators.joins import left_join_measures
-from cumulus.operators.reshape import location_columns, unpivot_days
+from cumulus.operators.reshape import date_sql, location_columns, quoted, unpivot_days
 from cumulus.operators.series import lag_delta, lag_growth, outcome_percents
-from cumulus.sources.wide import day_columns
+from cumulus.sources.wide import DayColumn, day_columns
 
 MEASURES = ("confirmed", "dead", "recovered")
 KEYS = ("country", "subregion", "date")
@@ -67,32 +67,28 @@ def ingest_measures_long(wides: Mapping[str, DataFrame],
     return out
 
 
-def _row_order(confirmed: DataFrame, style: str) -> list[dt.date] | None:
+def _row_order(days: list[DayColumn]) -> list[dt.date] | None:
     """Ascending dates of the confirmed header, or None when they do not define
     one row per day (an unreadable or repeated date)."""
-    dates = [c.date for c in day_columns(confirmed, style)]
+    dates = [c.date for c in days]
     if any(d is None for d in dates) or len(set(dates)) != len(dates):
         return None
     return sorted(dates)
 
 
-def _one_column_per_date(wide: DataFrame, style: str) -> bool:
-    dates = [c.date for c in day_columns(wide, style) if c.date is not None]
+def _one_column_per_date(days: list[DayColumn]) -> bool:
+    dates = [c.date for c in days if c.date is not None]
     return len(set(dates)) == len(dates)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _series_array(wide: DataFrame, order: list[dt.date], style: str) -> Column:
+def _series_array(days: list[DayColumn], order: list[dt.date]) -> Column:
     """The row's values on the dates of ``order`` as one ``array<bigint>``.
 
     A date this table has no column for holds NULL. Built as one SQL
     expression so a long header costs a single call into the JVM.
     """
-    by_date = {c.date: c.name for c in day_columns(wide, style) if c.date is not None}
-    items = [f"CAST({_quoted(by_date[d])} AS BIGINT)" if d in by_date else "CAST(NULL AS BIGINT)"
+    by_date = {c.date: c.name for c in days if c.date is not None}
+    items = [f"CAST({quoted(by_date[d])} AS BIGINT)" if d in by_date else "CAST(NULL AS BIGINT)"
              for d in order]
     return F.expr(f"array({', '.join(items)})") if items else F.expr("CAST(array() AS ARRAY<BIGINT>)")
 
@@ -119,17 +115,17 @@ def _joined_wide(wides: Mapping[str, DataFrame], styles: Mapping[str, str]
 
     None when the headers do not allow it (see the module notes).
     """
-    order = _row_order(wides["confirmed"], styles.get("confirmed", "stored"))
+    headers = {m: day_columns(wides[m], styles.get(m, "stored")) for m in MEASURES}
+    order = _row_order(headers["confirmed"])
     if order is None:
         return None
-    if not all(_one_column_per_date(wides[m], styles.get(m, "stored")) for m in ("dead", "recovered")):
+    if not all(_one_column_per_date(headers[m]) for m in ("dead", "recovered")):
         return None
     loc = location_columns()
     sides = {}
     for m in MEASURES:
         ids = loc if m == "confirmed" else loc[:2]
-        sides[m] = wides[m].select(*ids, _series_array(wides[m], order,
-                                                       styles.get(m, "stored")).alias(m))
+        sides[m] = wides[m].select(*ids, _series_array(headers[m], order).alias(m))
     location = ("country", "subregion")
     sides["confirmed"] = _spread(sides["confirmed"], location)
     joined = left_join_measures(left_join_measures(sides["confirmed"], sides["dead"], location),
@@ -144,7 +140,7 @@ def _unpivot_joined(joined: DataFrame, order: list[dt.date], with_previous: bool
     previous day's values are read from the arrays by position.
     """
     ids = ["country", "subregion", "lat", "long"]
-    dates = F.expr("array(" + ", ".join(f"DATE'{d.isoformat()}'" for d in order) + ")") \
+    dates = F.expr("array(" + ", ".join(date_sql(d) for d in order) + ")") \
         if order else F.expr("CAST(array() AS ARRAY<DATE>)")
     exploded = joined.select(*ids, *MEASURES, F.posexplode("confirmed").alias("__pos", "__value"))
     cols = {"date": F.get(dates, F.col("__pos"))}

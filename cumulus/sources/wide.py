@@ -100,17 +100,14 @@ def require_identifiers(df: DataFrame, table_name: str = "wide table") -> None:
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:
-    """Rename published identifier headers to standard names and move them first.
+    """Rename published identifier headers to the standard names.
 
-    Day columns keep their names and order. Already standard tables pass
-    through unchanged apart from the column order.
+    Day columns keep their names and order; already standard tables pass
+    through untouched. Identifier columns are used by name, so their
+    position does not matter.
     """
     renames = {old: new for old, new in CSV_IDENTIFIERS.items() if old in df.columns}
-    if renames:
-        df = df.withColumnsRenamed(renames)
-    lead = [c for c in IDENTIFIERS if c in df.columns]
-    rest = [c for c in df.columns if c not in IDENTIFIERS]
-    return df.select(*lead, *rest)
+    return df.withColumnsRenamed(renames) if renames else df
 
 
 def _csv_schema(header: list[str]) -> T.StructType:
