@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.expressions import growth_percent, guarded_percent
@@ -113,7 +113,11 @@ def _joined_wide(wides: Mapping[str, DataFrame], styles: Mapping[str, str]
     """The three wide tables as location plus one series array per measure,
     aligned on the confirmed dates and joined by location.
 
-    None when the headers do not allow it (see the module notes).
+    The location key is ``(coalesce(country, ''), country IS NULL,
+    subregion)``: equal exactly when the locations match NULL-safely, and
+    never NULL, so the join is a plain equi-join whose hash partitioning
+    the per-location window below reuses. None when the headers do not
+    allow this plan (see the module notes).
     """
     headers = {m: day_columns(wides[m], styles.get(m, "stored")) for m in MEASURES}
     order = _row_order(headers["confirmed"])
@@ -125,29 +129,68 @@ def _joined_wide(wides: Mapping[str, DataFrame], styles: Mapping[str, str]
     sides = {}
     for m in MEASURES:
         ids = loc if m == "confirmed" else loc[:2]
-        sides[m] = wides[m].select(*ids, _series_array(headers[m], order).alias(m))
-    location = ("country", "subregion")
-    sides["confirmed"] = _spread(sides["confirmed"], location)
-    joined = left_join_measures(left_join_measures(sides["confirmed"], sides["dead"], location),
-                                sides["recovered"], location)
-    return joined, order
+        side = wides[m].select(*ids, _series_array(headers[m], order).alias(m),
+                               F.monotonically_increasing_id().alias(f"__{m}_row"))
+        sides[m] = side.withColumns({"__kc": F.coalesce(F.col("country"), F.lit("")),
+                                     "__kn": F.col("country").isNull()})
+    left = _spread(sides["confirmed"], LOCATION_KEY)
+    for m in ("dead", "recovered"):
+        right = sides[m].select(F.col("__kc").alias("__rkc"), F.col("__kn").alias("__rkn"),
+                                F.col("subregion").alias("__rsub"), m, f"__{m}_row")
+        cond = ((F.col("__kc") == F.col("__rkc")) & (F.col("__kn") == F.col("__rkn"))
+                & (F.col("subregion") == F.col("__rsub")))
+        left = left.join(right, cond, "left").drop("__rkc", "__rkn", "__rsub")
+    return _with_copy_order(left), order
+
+
+# Location key columns of the wide join; see ``_joined_wide``.
+LOCATION_KEY = ("__kc", "__kn", "subregion")
+
+
+def _with_copy_order(joined: DataFrame) -> DataFrame:
+    """Columns that give every joined wide row the previous panel row's values.
+
+    A location usually has one joined wide row, whose previous row on date i
+    is its own value on date i-1. A location repeated in the inputs has
+    several (its copies); its panel rows, ordered by date, list the copies of
+    each date in input order, so the previous row of a copy is the preceding
+    copy on the same date, or the last copy on the previous date. This
+    window runs over joined wide rows (one per location and copy), already
+    partitioned by location by the join.
+    """
+    ordered = Window.partitionBy(*LOCATION_KEY).orderBy(
+        "__confirmed_row", F.col("__dead_row").asc_nulls_first(),
+        F.col("__recovered_row").asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = {"__first": F.row_number().over(ordered) == 1}
+    for m in MEASURES:
+        cols[f"__{m}_same"] = F.lag(m).over(ordered)
+        cols[f"__{m}_last"] = F.last(m).over(whole)
+    return joined.withColumns(cols)
 
 
 def _unpivot_joined(joined: DataFrame, order: list[dt.date], with_previous: bool) -> DataFrame:
     """One row per location and date of ``order`` from the joined series arrays.
 
-    ``posexplode`` walks the confirmed series; the other measures and the
-    previous day's values are read from the arrays by position.
+    ``posexplode`` walks the confirmed series; the other measures, and the
+    previous panel row's values (see ``_with_copy_order``), are read from
+    the arrays by position.
     """
     ids = ["country", "subregion", "lat", "long"]
     dates = F.expr("array(" + ", ".join(date_sql(d) for d in order) + ")") \
         if order else F.expr("CAST(array() AS ARRAY<DATE>)")
-    exploded = joined.select(*ids, *MEASURES, F.posexplode("confirmed").alias("__pos", "__value"))
-    cols = {"date": F.get(dates, F.col("__pos"))}
+    carried = []
+    if with_previous:
+        carried = ["__first"] + [f"__{m}_{k}" for m in MEASURES for k in ("same", "last")]
+    exploded = joined.select(*ids, *MEASURES, *carried,
+                             F.posexplode("confirmed").alias("__pos", "__value"))
+    pos = F.col("__pos")
+    cols = {"date": F.get(dates, pos)}
     for m in MEASURES:
-        cols[m] = F.col("__value") if m == "confirmed" else F.get(m, F.col("__pos"))
+        cols[m] = F.col("__value") if m == "confirmed" else F.get(m, pos)
         if with_previous:
-            cols[f"{m}_prev"] = F.get(m, F.col("__pos") - 1)
+            cols[f"{m}_prev"] = F.when(F.col("__first"), F.get(f"__{m}_last", pos - 1)
+                                       ).otherwise(F.get(f"__{m}_same", pos))
     return exploded.select(*ids, *[c.alias(n) for n, c in cols.items()])
 
 

@@ -75,7 +75,7 @@ def hierarchy_totals(p: DataFrame) -> DataFrame:
          .agg(*[strict_sum(m).alias(m) for m in TOTALS],
               F.grouping_id().alias("__gid")))
     level = (F.when(F.col("__gid") == 0, "location")
-             .when(F.col("__gid") == 1, "country")
+             .when(F.col("__gid") == 2, "country")
              .otherwise("world"))
     return g.select(level.alias("level"), "country", "subregion", "date", *TOTALS)
 
