@@ -4,8 +4,10 @@
 ``recovered_wide``, the revision feed ``case_reports`` and the label table
 ``status_map``, each as Parquet (see ``cumulus.sources.tables``). Every job
 builds its plan from those tables and returns a DataFrame; nothing is
-collected. Jobs that must persist state (the streaming feed upsert) write
-below the shared folder named by ``spark.checkpoint.dir``.
+collected. The analyses of the enriched panel read it from the Parquet table
+that ``cumulus.plans.store`` writes once below the shared folder named by
+``spark.checkpoint.dir``; the streaming feed upsert keeps its table and
+checkpoint there too.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from cumulus.operators.smooth import loess_trend
 from cumulus.plans import audits, feed, panel, profiles, reports
 from cumulus.plans import settings as S
+from cumulus.plans.store import stored_enriched_panel
 from cumulus.session import run_folder
 from cumulus.sources.feed import read_feed
 from cumulus.sources.tables import (
@@ -37,7 +40,8 @@ from cumulus.streaming.upsert import (
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.enriched_panel(read_wide_tables(spark, folder))
+    """The enriched panel, written once under the shared folder and read back."""
+    return stored_enriched_panel(spark, folder)
 
 
 def _raw_wide(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -56,7 +60,7 @@ def merged_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return _panel(spark, folder)
+    return panel.enriched_panel(read_wide_tables(spark, folder))
 
 
 def build_panel_tables(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
