@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from cumulus.operators.smooth import loess_trend
 from cumulus.plans import audits, feed, panel, profiles, reports
 from cumulus.plans import settings as S
-from cumulus.plans.store import stored_enriched_panel
+from cumulus.plans.store import (
+    stored_enriched_panel,
+    stored_measures_long,
+    stored_merged_panel,
+    stored_quarantine,
+)
 from cumulus.session import run_folder
 from cumulus.sources.feed import read_feed
 from cumulus.sources.tables import (
@@ -52,15 +57,29 @@ def _raw_wide(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 # Ingestion and panel ---------------------------------------------------------------
 
 def ingest_measure_long(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.ingest_measures_long(read_wide_tables(spark, folder))
+    """Long measure tables (one folder per measure), written and read back."""
+    return stored_measures_long(spark, folder)
 
 
 def merged_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.merged_panel(read_wide_tables(spark, folder))
+    """The merged panel, written and read back."""
+    return stored_merged_panel(spark, folder)
 
 
 def enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel.enriched_panel(read_wide_tables(spark, folder))
+    """The enriched panel, written and read back by every later analysis."""
+    return _panel(spark, folder)
+
+
+def left_join_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged panel from long measure tables joined on location and day."""
+    return panel.merged_panel_from_long(read_wide_tables(spark, folder))
+
+
+def lag_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched panel derived from the stored merged panel with one window
+    per location (the general form, for any long panel)."""
+    return panel.enrich(stored_merged_panel(spark, folder))
 
 
 def build_panel_tables(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
@@ -95,7 +114,8 @@ def unmatched_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.quarantine_split(_panel(spark, folder))[1]
+    """Rows set aside with their reasons; the clean panel is written beside them."""
+    return stored_quarantine(spark, folder)[1]
 
 
 def negative_totals_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,5 +370,5 @@ def feed_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_vs_panel_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    merged = panel.merged_panel(read_wide_tables(spark, folder))
+    merged = stored_merged_panel(spark, folder)
     return feed.feed_vs_panel_reconcile(latest_reports(_feed(spark, folder)), merged)

@@ -202,6 +202,13 @@ def _merged_plain(wides: Mapping[str, DataFrame], styles: Mapping[str, str]) ->
     return left_join_measures(left_join_measures(confirmed, dead), recovered)
 
 
+def merged_panel_from_long(wides: Mapping[str, DataFrame],
+                           styles: Mapping[str, str] | None = None) -> DataFrame:
+    """The merged panel built the general way: long tables joined on
+    ``(country, subregion, date)``, NULL-safe, one shuffle per input."""
+    return _merged_plain(wides, styles or {}).select(*MERGED_COLUMNS)
+
+
 def merged_panel(wides: Mapping[str, DataFrame],
                  styles: Mapping[str, str] | None = None) -> DataFrame:
     """Location-by-day panel of cumulative ``confirmed``, ``dead``, ``recovered``.

@@ -6,6 +6,9 @@ shared folder named by ``spark.checkpoint.dir`` and read back by each
 analysis. Reading it back also cuts the lineage: a lost executor makes
 Spark re-read Parquet files, not rebuild the panel.
 
+The merged panel, the long measure tables and the clean and quarantine
+tables are written the same way by their jobs.
+
 The table's folder name is a fingerprint of the input files (path, size and
 modification time, read through Spark's file-metadata column), so changed
 inputs give a new table and an unchanged folder is reused. A table counts
@@ -17,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +52,46 @@ def _committed(spark: SparkSession, folder: str) -> bool:
         return False
 
 
-def stored_enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched panel of the wide tables in ``folder``, written once and read back."""
+def stored_table(spark: SparkSession, folder: str, name: str,
+                 build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    """Table ``name`` derived from the wide tables in ``folder``: built by
+    ``build`` and written once below the shared folder, then read back."""
     paths = [table_path(folder, t) for t in WIDE_TABLES.values()]
-    target = os.path.join(shared_folder(spark), f"enriched-panel-{input_fingerprint(spark, paths)}")
+    target = os.path.join(shared_folder(spark), f"{name}-{input_fingerprint(spark, paths)}")
     if not _committed(spark, target):
-        built = panel.enriched_panel(read_wide_tables(spark, folder))
-        built.write.mode("overwrite").parquet(target)
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(target)
     return spark.read.parquet(target)
+
+
+def stored_enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched panel of the wide tables in ``folder``, written once and read back."""
+    return stored_table(spark, folder, "enriched-panel",
+                        lambda: panel.enriched_panel(read_wide_tables(spark, folder)))
+
+
+def stored_merged_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged panel of the wide tables in ``folder``, written once and read back."""
+    return stored_table(spark, folder, "merged-panel",
+                        lambda: panel.merged_panel(read_wide_tables(spark, folder)))
+
+
+def stored_measures_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The long measure tables, one folder per measure, written once and read back."""
+    table = stored_table(spark, folder, "measure-long",
+                         lambda: panel.ingest_measures_long(read_wide_tables(spark, folder)),
+                         partition_by="measure")
+    return table.select("measure", "country", "subregion", "date", "lat", "long", "value")
+
+
+def stored_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Clean panel rows and set-aside rows with reasons, each written once."""
+    from cumulus.plans.audits import quarantine_split
+
+    enriched = stored_enriched_panel(spark, folder)
+    clean = stored_table(spark, folder, "clean-panel", lambda: quarantine_split(enriched)[0])
+    quarantine = stored_table(spark, folder, "panel-quarantine",
+                              lambda: quarantine_split(enriched)[1])
+    return clean, quarantine
