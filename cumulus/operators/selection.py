@@ -194,8 +194,9 @@ def category_order(df: DataFrame, category: str, measure: str,
     One row per category with the exact interpolated median; positions run
     from 1 by median ascending, NULL medians last, ties by category.
     """
+    from cumulus.operators.profile import exact_quantiles
+
     med = median_name or f"median_{measure}"
-    medians = df.groupBy(category).agg(
-        F.percentile(F.col(measure).cast("double"), 0.5).alias(med))
+    medians = exact_quantiles(df, category, measure, [0.5]).withColumnRenamed("q0", med)
     w = Window.orderBy(F.col(med).asc_nulls_last(), F.col(category).asc())
     return medians.withColumn(position, F.row_number().over(w).cast("int"))

@@ -64,3 +64,25 @@ def test_panel_has_no_window_over_its_rows(spark, sf0001):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "__kc" in line
+
+
+@pytest.mark.parametrize("accuracy", [10, 1000, 100000])
+def test_exact_quantiles_match_in_memory_percentile(spark, accuracy):
+    import random
+
+    from cumulus.operators.profile import exact_quantiles
+
+    rnd = random.Random(3)
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(3000)]          # many ties
+    rows += [("b", rnd.gauss(0, 1)) for _ in range(777)]
+    rows += [("c", 5.0), ("d", None), ("d", None), ("e", 1.0), ("e", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r.k: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, "k", "v", probs, accuracy).collect()}
+    want = {r.k: r.q for r in df.groupBy("k").agg(F.percentile("v", probs).alias("q")).collect()}
+    assert set(got) == set(want)
+    for k, qs in want.items():
+        if qs is None:
+            assert got[k] == (None, None, None)
+        else:
+            assert got[k] == pytest.approx(tuple(qs), rel=1e-12, abs=1e-12), k

@@ -1,10 +1,15 @@
 """Every job with reference SQL gives the same rows as DuckDB on the same tables.
 
-Where a location has repeated rows on one date, the order of its rows (and
-so its daily changes) is not defined; jobs that expose such per-row values
-are compared on the other locations only.
+Where a location's copies in a wide table differ, the order of its rows on
+one date (and so its daily changes, and every sum of them) is not defined.
+The comparison therefore runs on a copy of the tables without such
+conflicting copies; identical copies stay, as their result is defined.
 """
 
+import os
+import shutil
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,21 +17,40 @@ from cumulus.plans import jobs
 from cumulus.plans.oracle import oracle_queries
 from oracle_compare import compare, duckdb_rows
 
-# Jobs whose rows for a repeated location-day depend on the order of copies.
-ORDER_DEPENDENT = {
-    "enriched_panel", "sorted_panel", "stacked_measures", "location_rolling_means",
-    "negative_changes_audit", "panel_quarantine", "measure_profile",
-}
+# Jobs that expose per-row values whose order among identical copies of a
+# location-day is free (row positions, rolling frames across copies).
+ORDER_DEPENDENT = {"sorted_panel", "location_rolling_means"}
 
 REPEATED_SQL = """
 SELECT DISTINCT country, subregion FROM M GROUP BY country, subregion, date HAVING count(*) > 1
 """
 
+WIDE = ("confirmed_wide", "deaths_wide", "recovered_wide")
+
+
+@pytest.fixture(scope="module")
+def folder(sf001, tmp_path_factory):
+    """The sf0.01 tables without locations whose copies differ in a wide table."""
+    out = tmp_path_factory.mktemp("without_conflicts")
+    con = duckdb.connect()
+    for t in WIDE:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
+    conflicting = " UNION ".join(
+        f"SELECT country_region AS c, coalesce(province_state, '') AS s FROM (SELECT DISTINCT * FROM {t}) "
+        f"GROUP BY 1, 2 HAVING count(*) > 1" for t in WIDE)
+    for t in WIDE:
+        con.execute(
+            f"COPY (SELECT * FROM {t} WHERE (country_region, coalesce(province_state, '')) "
+            f"NOT IN (SELECT c, s FROM ({conflicting}))) TO '{out / t}.parquet' (FORMAT PARQUET)")
+    for t in ("case_reports", "status_map"):
+        shutil.copy(os.path.join(sf001, f"{t}.parquet"), out / f"{t}.parquet")
+    return str(out)
+
 
 @pytest.fixture(scope="module")
-def repeated_locations(sf001):
+def repeated_locations(folder):
     shared = oracle_queries()["enriched_panel"].rsplit("SELECT * FROM P", 1)[0]
-    _, rows = duckdb_rows(sf001, shared + REPEATED_SQL)
+    _, rows = duckdb_rows(folder, shared + REPEATED_SQL)
     return rows
 
 
@@ -46,24 +70,13 @@ def _sql_without(sql, locations):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, sf001, repeated_locations, name):
+def test_job_matches_reference_sql(spark, folder, repeated_locations, name):
     sql = oracle_queries()[name]
-    df = getattr(jobs, name)(spark, sf001)
+    df = getattr(jobs, name)(spark, folder)
     if name in ORDER_DEPENDENT:
-        if name == "measure_profile":
-            pytest.skip("statistics over all rows include the order-dependent changes")
-        if name == "sorted_panel":
-            df = df.drop("position")
-            sql = sql.replace("SELECT row_number() OVER (ORDER BY country, subregion, date NULLS LAST) AS position,",
-                              "SELECT")
-        elif name in ("negative_changes_audit",):
-            df = df.drop("rank")
-            sql = sql.replace("SELECT row_number() OVER (ORDER BY country, subregion, date NULLS LAST,\n"
-                              "                                   new_deaths DESC NULLS LAST, new_confirmed DESC NULLS LAST) AS rank,",
-                              "SELECT")
         df = _without(df, repeated_locations)
         sql = _sql_without(sql, repeated_locations)
-    problem = compare(df, sf001, sql)
+    problem = compare(df, folder, sql)
     assert problem is None, problem
 
 
