@@ -8,12 +8,23 @@ Plan. The three *wide* tables are joined on the location (``country``,
 ``subregion``): that join moves one row per location instead of one row per
 location and day, so it shuffles several times less data than joining long
 tables, and its size estimates are the real table sizes (Spark broadcasts a
-side only when that measured size is under its threshold). The joined wide
-rows are then unpivoted once, in parallel, one generated row per day. Since
-a wide row holds the whole series of its location, the previous day's values
+side only when that measured size is under its threshold). Before the join,
+identical copies of a location collapse into one row with a count, in a
+partial aggregation inside each task, so a location repeated many times
+costs one row per task in every shuffle. The joined rows are then unpivoted
+once, in parallel, one generated row per day and copy; a group of more than
+``COPY_CHUNK`` copies is cut into chunks spread over tasks first. Since a
+wide row holds the whole series of its location, the previous day's values
 are columns of the same row: daily changes and growth rates are plain
-projections, with no window and no further shuffle. A location that repeats
-on the left side is split across tasks by adaptive skew-join handling.
+projections, with no window over panel rows.
+
+Copies of a location. The panel rows of a location on one date are the
+product of its confirmed, dead and recovered copies, ordered by confirmed
+copy, then dead copy, then recovered copy; copies of one variant (one
+distinct row) are adjacent and variants follow their first input row. Each
+row's previous row is the one before it in (date, copy) order, so identical
+copies after the first change by zero. One window per location runs over
+its distinct variant combinations only.
 
 When the confirmed header has an unreadable or repeated date, or another
 table has two columns for one date, rows no longer map one-to-one to header
@@ -93,29 +104,41 @@ def _series_array(days: list[DayColumn], order: list[dt.date]) -> Column:
     return F.expr(f"array({', '.join(items)})") if items else F.expr("CAST(array() AS ARRAY<BIGINT>)")
 
 
-def _spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` when its scan yields fewer splits than
-    the cluster has cores (a small table in one file or row group).
+# Copies of one variant combination that a single task emits; a larger
+# group of identical copies is cut into chunks of this size, spread over tasks.
+COPY_CHUNK = 4096
+
 
-    Every panel row is generated in the task that holds its wide row, so a
-    wide table read as one split would unpivot in one task. Large inputs
-    already arrive in many splits and are left alone, which keeps adaptive
-    skew-join handling on the join that follows.
+def _variants(wide: DataFrame, days: list[DayColumn], order: list[dt.date], measure: str,
+              coordinates: bool) -> DataFrame:
+    """One row per location and distinct series of a wide table, with its copy count.
+
+    Identical copies of a location collapse here, in a partial aggregation
+    inside every task before the shuffle, so a group of copies holding a
+    large share of the table costs one row per task, not one per copy.
+    ``__<measure>_row``, the first input row of the variant, orders the
+    distinct variants of a location.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    loc = location_columns() if coordinates else location_columns()[:2]
+    ids = ["country", "subregion", "lat", "long"] if coordinates else ["country", "subregion"]
+    side = wide.select(*loc, _series_array(days, order).alias(measure),
+                       F.monotonically_increasing_id().alias("__row"))
+    grouped = side.groupBy(*ids, measure).agg(
+        F.count(F.lit(1)).alias(f"__{measure}_n"), F.min("__row").alias(f"__{measure}_row"))
+    return grouped.withColumns({"__kc": F.coalesce(F.col("country"), F.lit("")),
+                                "__kn": F.col("country").isNull()})
 
 
 def _joined_wide(wides: Mapping[str, DataFrame], styles: Mapping[str, str]
                  ) -> tuple[DataFrame, list[dt.date]] | None:
-    """The three wide tables as location plus one series array per measure,
-    aligned on the confirmed dates and joined by location.
-
-    The location key is ``(coalesce(country, ''), country IS NULL,
-    subregion)``: equal exactly when the locations match NULL-safely, and
-    never NULL, so the join is a plain equi-join whose hash partitioning
+    """The three wide tables as distinct location variants, one series array
+    per measure aligned on the confirmed dates, joined by location.
+
+    Each joined row is a combination of one confirmed, one dead and one
+    recovered variant of a location and stands for the product of their
+    copy counts. The location key is ``(coalesce(country, ''), country IS
+    NULL, subregion)``: equal exactly when the locations match NULL-safely,
+    and never NULL, so the join is a plain equi-join whose hash partitioning
     the per-location window below reuses. None when the headers do not
     allow this plan (see the module notes).
     """
@@ -125,72 +148,142 @@ def _joined_wide(wides: Mapping[str, DataFrame], styles: Mapping[str, str]
         return None
     if not all(_one_column_per_date(headers[m]) for m in ("dead", "recovered")):
         return None
-    loc = location_columns()
-    sides = {}
-    for m in MEASURES:
-        ids = loc if m == "confirmed" else loc[:2]
-        side = wides[m].select(*ids, _series_array(headers[m], order).alias(m),
-                               F.monotonically_increasing_id().alias(f"__{m}_row"))
-        sides[m] = side.withColumns({"__kc": F.coalesce(F.col("country"), F.lit("")),
-                                     "__kn": F.col("country").isNull()})
-    left = _spread(sides["confirmed"], LOCATION_KEY)
+    left = _variants(wides["confirmed"], headers["confirmed"], order, "confirmed", True)
     for m in ("dead", "recovered"):
-        right = sides[m].select(F.col("__kc").alias("__rkc"), F.col("__kn").alias("__rkn"),
-                                F.col("subregion").alias("__rsub"), m, f"__{m}_row")
+        right = _variants(wides[m], headers[m], order, m, False).select(
+            F.col("__kc").alias("__rkc"), F.col("__kn").alias("__rkn"),
+            F.col("subregion").alias("__rsub"), m, f"__{m}_n", f"__{m}_row")
         cond = ((F.col("__kc") == F.col("__rkc")) & (F.col("__kn") == F.col("__rkn"))
                 & (F.col("subregion") == F.col("__rsub")))
         left = left.join(right, cond, "left").drop("__rkc", "__rkn", "__rsub")
-    return _with_copy_order(left), order
+    return left, order
 
 
 # Location key columns of the wide join; see ``_joined_wide``.
 LOCATION_KEY = ("__kc", "__kn", "subregion")
 
+# Kinds of copies within a variant combination, by the row that precedes
+# them in the location's order (see ``_copy_kinds``).
+FOLLOWS_PREVIOUS, FOLLOWS_ITSELF, FOLLOWS_LAST_RECOVERED, FOLLOWS_LAST_DEAD = 1, 0, 2, 3
+
+
+def _copy_count() -> Column:
+    """Copies a joined row stands for: the product of its variants' counts."""
+    return (F.col("__confirmed_n") * F.coalesce(F.col("__dead_n"), F.lit(1))
+            * F.coalesce(F.col("__recovered_n"), F.lit(1)))
+
 
 def _with_copy_order(joined: DataFrame) -> DataFrame:
-    """Columns that give every joined wide row the previous panel row's values.
-
-    A location usually has one joined wide row, whose previous row on date i
-    is its own value on date i-1. A location repeated in the inputs has
-    several (its copies); its panel rows, ordered by date, list the copies of
-    each date in input order, so the previous row of a copy is the preceding
-    copy on the same date, or the last copy on the previous date. This
-    window runs over joined wide rows (one per location and copy), already
-    partitioned by location by the join.
+    """Columns that give every copy the previous panel row's values.
+
+    A location's panel rows on one date list its copies in a fixed order:
+    by confirmed copy, then dead copy, then recovered copy, copies of one
+    variant adjacent and variants in order of first input row. The
+    previous row of the first copy is the preceding copy on the same date,
+    or the last copy on the previous date. This window runs over distinct
+    variant combinations (identical copies already collapsed), partitioned
+    by location by the join.
     """
     ordered = Window.partitionBy(*LOCATION_KEY).orderBy(
         "__confirmed_row", F.col("__dead_row").asc_nulls_first(),
         F.col("__recovered_row").asc_nulls_first())
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cols = {"__first": F.row_number().over(ordered) == 1}
+    same_confirmed = F.lag("__confirmed_row").over(ordered).eqNullSafe(F.col("__confirmed_row"))
+    same_dead = F.lag("__dead_row").over(ordered).eqNullSafe(F.col("__dead_row"))
+    cols = {"__first": F.row_number().over(ordered) == 1,
+            "__new_pair": ~(same_confirmed & same_dead),
+            "__new_confirmed": ~same_confirmed}
     for m in MEASURES:
         cols[f"__{m}_same"] = F.lag(m).over(ordered)
         cols[f"__{m}_last"] = F.last(m).over(whole)
     return joined.withColumns(cols)
 
 
+def _copy_kinds(joined: DataFrame) -> DataFrame:
+    """One row per kind of copy in each joined row, with ``__copies`` of that kind.
+
+    With ``a``, ``b`` and ``c`` copies of the confirmed, dead and recovered
+    variants, the ``a*b*c`` copies fall into four kinds by their preceding
+    row: the previous variant combination (or, for the location's first
+    row, its last one on the previous date); the copy itself (every
+    recovered copy but the first); and, when the recovered (and the dead)
+    variant is the first of the pair, the same confirmed and dead copies
+    with the location's last recovered (and dead) variant.
+    """
+    a = F.col("__confirmed_n")
+    b = F.coalesce(F.col("__dead_n"), F.lit(1))
+    c = F.coalesce(F.col("__recovered_n"), F.lit(1))
+    zero = F.lit(0).cast("long")
+    counts = {
+        FOLLOWS_PREVIOUS: F.lit(1) + F.when(~F.col("__new_pair"), a * b - 1)
+                                      .when(~F.col("__new_confirmed"), a - 1).otherwise(zero),
+        FOLLOWS_ITSELF: a * b * (c - 1),
+        FOLLOWS_LAST_RECOVERED: F.when(F.col("__new_pair"), a * (b - 1)).otherwise(zero),
+        FOLLOWS_LAST_DEAD: F.when(F.col("__new_confirmed"), a - 1).otherwise(zero),
+    }
+    kinds = F.array(*[F.struct(F.lit(k).alias("__kind"), n.cast("long").alias("__copies"))
+                      for k, n in counts.items()])
+    out = joined.select("*", F.inline(kinds))
+    return out.where(F.col("__copies") > 0)
+
+
+def _one_row_per_copy(rows: DataFrame) -> DataFrame:
+    """Each joined row repeated ``__copies`` times, before the days are unpivoted.
+
+    A row standing for more than ``COPY_CHUNK`` copies is first cut into
+    chunks that are hash-partitioned over tasks, so one large group of
+    copies is unpivoted by many tasks. Only such rows take that shuffle;
+    the others keep the partitioning of the join.
+    """
+    one = F.lit(1).cast("long")
+    small = rows.where(F.col("__copies") <= COPY_CHUNK)
+    large = rows.where(F.col("__copies") > COPY_CHUNK)
+    chunks = F.sequence(F.lit(0).cast("long"),
+                        F.ceil(F.col("__copies") / F.lit(COPY_CHUNK)).cast("long") - 1)
+    large = (large.withColumn("__chunk", F.explode(chunks))
+             .withColumn("__copies", F.least(F.lit(COPY_CHUNK).cast("long"),
+                                             F.col("__copies") - F.col("__chunk") * COPY_CHUNK))
+             .repartition(*LOCATION_KEY, "__chunk")
+             .drop("__chunk"))
+    both = small.unionByName(large)
+    return both.withColumn("__copy", F.explode(F.sequence(one, F.col("__copies"))))
+
+
 def _unpivot_joined(joined: DataFrame, order: list[dt.date], with_previous: bool) -> DataFrame:
-    """One row per location and date of ``order`` from the joined series arrays.
+    """One row per copy, location and date of ``order`` from the joined series arrays.
 
     ``posexplode`` walks the confirmed series; the other measures, and the
-    previous panel row's values (see ``_with_copy_order``), are read from
-    the arrays by position.
+    previous panel row's values (see ``_copy_kinds``), are read from the
+    arrays by position.
     """
     ids = ["country", "subregion", "lat", "long"]
     dates = F.expr("array(" + ", ".join(date_sql(d) for d in order) + ")") \
         if order else F.expr("CAST(array() AS ARRAY<DATE>)")
     carried = []
     if with_previous:
-        carried = ["__first"] + [f"__{m}_{k}" for m in MEASURES for k in ("same", "last")]
-    exploded = joined.select(*ids, *MEASURES, *carried,
-                             F.posexplode("confirmed").alias("__pos", "__value"))
+        rows = _copy_kinds(_with_copy_order(joined))
+        carried = ["__first", "__kind"] + [f"__{m}_{k}" for m in MEASURES for k in ("same", "last")]
+    else:
+        rows = joined.withColumn("__copies", _copy_count())
+    rows = _one_row_per_copy(rows)
+    exploded = rows.select(*ids, *MEASURES, *carried,
+                           F.posexplode("confirmed").alias("__pos", "__value"))
     pos = F.col("__pos")
+    current = {m: F.col("__value") if m == "confirmed" else F.get(m, pos) for m in MEASURES}
     cols = {"date": F.get(dates, pos)}
     for m in MEASURES:
-        cols[m] = F.col("__value") if m == "confirmed" else F.get(m, pos)
+        cols[m] = current[m]
         if with_previous:
-            cols[f"{m}_prev"] = F.when(F.col("__first"), F.get(f"__{m}_last", pos - 1)
-                                       ).otherwise(F.get(f"__{m}_same", pos))
+            previous = F.when(F.col("__first"), F.get(f"__{m}_last", pos - 1)
+                              ).otherwise(F.get(f"__{m}_same", pos))
+            last_today = F.get(f"__{m}_last", pos)
+            kind = F.col("__kind")
+            prev = F.when(kind == FOLLOWS_PREVIOUS, previous)
+            if m == "recovered":
+                prev = prev.when(kind != FOLLOWS_ITSELF, last_today)
+            elif m == "dead":
+                prev = prev.when(kind == FOLLOWS_LAST_DEAD, last_today)
+            cols[f"{m}_prev"] = prev.otherwise(current[m])
     return exploded.select(*ids, *[c.alias(n) for n, c in cols.items()])
 
 
