@@ -87,6 +87,19 @@ def week_block(d: ColumnOrName) -> Column:
     return (F.floor((F.dayofyear(_col(d)) - 1) / 7) + 1).cast("int")
 
 
+def day_text_to_date(c: ColumnOrName) -> Column:
+    """The date named by a day-column header kept as text, NULL for anything else.
+
+    Stored headers read ``d_<year>_<month>_<day>`` (``d_2020_01_22``);
+    published CSV headers read ``M/d/yy`` with years 2000-2099 (``1/22/20``).
+    Impossible dates such as ``d_2020_02_30`` give NULL.
+    """
+    c = _col(c)
+    stored = F.when(c.rlike(r"^d_[0-9]{4}_[0-9]{2}_[0-9]{2}$"), F.try_to_date(c, "'d_'yyyy_MM_dd"))
+    csv = F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"), F.try_to_date(c, "M/d/yy"))
+    return F.coalesce(stored, csv)
+
+
 def month_number(d: ColumnOrName) -> Column:
     """Calendar month, 1 to 12, of a date."""
     return F.month(_col(d))
