@@ -106,3 +106,26 @@ def canonical_layout(df: DataFrame, lead: Sequence[str] = ("country", "subregion
     """Keys and coordinates first, every other column after, in stored order."""
     first = [c for c in lead if c in df.columns]
     return df.select(*first, *[c for c in df.columns if c not in first])
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = 4096, spread_by: Sequence[str] = (),
+                index: str | None = None) -> DataFrame:
+    """Each row repeated as often as its ``count`` column says (``count`` dropped).
+
+    Rows are cut into chunks of at most ``chunk`` copies and hash-partitioned
+    by ``spread_by`` and the chunk number before the copies are generated,
+    so one row standing for a very large group of copies is written by many
+    tasks. That shuffle moves one row per chunk, before the expansion. With
+    ``index``, each copy gets its 0-based number among the copies of its row.
+    """
+    n = F.col(count).cast("long")
+    chunks = F.sequence(F.lit(0).cast("long"), F.ceil(n / F.lit(chunk)).cast("long") - 1)
+    spread = (df.withColumn("__chunk", F.explode(chunks))
+              .withColumn(count, F.least(F.lit(chunk).cast("long"),
+                                         n - F.col("__chunk") * chunk))
+              .repartition(*spread_by, "__chunk"))
+    out = spread.withColumn("__j", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                        F.col(count) - 1)))
+    if index is not None:
+        out = out.withColumn(index, F.col("__chunk") * chunk + F.col("__j"))
+    return out.drop("__chunk", "__j", count)

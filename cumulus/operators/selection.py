@@ -83,7 +83,7 @@ def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]],
 
 
 def number_rows(df: DataFrame, order: Sequence[tuple[str, str]],
-                position: str = "position") -> DataFrame:
+                position: str = "position", weight: str | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` without a global window.
 
     A single ``row_number()`` over the whole table would pull every row into
@@ -93,6 +93,9 @@ def number_rows(df: DataFrame, order: Sequence[tuple[str, str]],
     the shorter prefix, and one window partitioned by all but the last key
     numbers the rows inside each group. Only the first level, one row per
     distinct value of the first key, is numbered in a single task.
+
+    With ``weight``, each row stands for that many rows (identical rows
+    collapsed beforehand) and ``position`` is the first of its positions.
     """
     keys = [c for c, _ in order]
     if len(keys) == 1:
@@ -104,7 +107,8 @@ def number_rows(df: DataFrame, order: Sequence[tuple[str, str]],
     # Offsets of each group prefix, level by level.
     for i in range(len(groups)):
         prefix = groups[:i]
-        level = df.groupBy(*groups[:i + 1]).agg(F.count(F.lit(1)).alias("__n"))
+        size = F.count(F.lit(1)) if weight is None else F.sum(weight)
+        level = df.groupBy(*groups[:i + 1]).agg(size.alias("__n"))
         w = (Window.partitionBy(*prefix).orderBy(spec[i])
              .rowsBetween(Window.unboundedPreceding, -1))
         level = level.withColumn(f"__off{i}", F.coalesce(F.sum("__n").over(w), F.lit(0)))
@@ -114,7 +118,12 @@ def number_rows(df: DataFrame, order: Sequence[tuple[str, str]],
         else:
             offsets = _join_null_safe(level, offsets, prefix)
     within = Window.partitionBy(*groups).orderBy(*spec[len(groups):])
-    numbered = df.withColumn("__row", F.row_number().over(within))
+    if weight is None:
+        numbered = df.withColumn("__row", F.row_number().over(within))
+    else:
+        upto = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding,
+                                                     Window.currentRow))
+        numbered = df.withColumn("__row", upto - F.col(weight) + 1)
     if offsets is None:
         return numbered.withColumnRenamed("__row", position).withColumn(
             position, F.col(position).cast("long"))

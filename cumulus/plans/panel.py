@@ -42,7 +42,13 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.expressions import growth_percent, guarded_percent
 from cumulus.operators.joins import left_join_measures
-from cumulus.operators.reshape import date_sql, location_columns, quoted, unpivot_days
+from cumulus.operators.reshape import (
+    date_sql,
+    location_columns,
+    quoted,
+    repeat_rows,
+    unpivot_days,
+)
 from cumulus.operators.series import lag_delta, lag_growth, outcome_percents
 from cumulus.sources.wide import DayColumn, day_columns
 
@@ -230,23 +236,18 @@ def _copy_kinds(joined: DataFrame) -> DataFrame:
 def _one_row_per_copy(rows: DataFrame) -> DataFrame:
     """Each joined row repeated ``__copies`` times, before the days are unpivoted.
 
-    A row standing for more than ``COPY_CHUNK`` copies is first cut into
-    chunks that are hash-partitioned over tasks, so one large group of
-    copies is unpivoted by many tasks. Only such rows take that shuffle;
-    the others keep the partitioning of the join.
+    Rows of more than ``COPY_CHUNK`` copies go through ``repeat_rows``,
+    which spreads their chunks over tasks; the others, nearly all rows, are
+    repeated where they are, so the wide rows keep the join's partitioning
+    and only large copy groups are shuffled again.
     """
-    one = F.lit(1).cast("long")
     small = rows.where(F.col("__copies") <= COPY_CHUNK)
-    large = rows.where(F.col("__copies") > COPY_CHUNK)
-    chunks = F.sequence(F.lit(0).cast("long"),
-                        F.ceil(F.col("__copies") / F.lit(COPY_CHUNK)).cast("long") - 1)
-    large = (large.withColumn("__chunk", F.explode(chunks))
-             .withColumn("__copies", F.least(F.lit(COPY_CHUNK).cast("long"),
-                                             F.col("__copies") - F.col("__chunk") * COPY_CHUNK))
-             .repartition(*LOCATION_KEY, "__chunk")
-             .drop("__chunk"))
-    both = small.unionByName(large)
-    return both.withColumn("__copy", F.explode(F.sequence(one, F.col("__copies"))))
+    small = small.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"),
+                                                            F.col("__copies"))))
+    small = small.drop("__copy", "__copies")
+    large = repeat_rows(rows.where(F.col("__copies") > COPY_CHUNK), "__copies", COPY_CHUNK,
+                        LOCATION_KEY)
+    return small.unionByName(large)
 
 
 def _unpivot_joined(joined: DataFrame, order: list[dt.date], with_previous: bool) -> DataFrame:

@@ -26,6 +26,7 @@ from cumulus.functions.expressions import (
     week_block,
 )
 from cumulus.operators.joins import label_by_lookup, semi_join_entities
+from cumulus.operators.reshape import repeat_rows
 from cumulus.operators.selection import (
     before_latest,
     filter_any_negative,
@@ -89,10 +90,19 @@ def country_totals_skip_nulls(p: DataFrame) -> DataFrame:
 
 
 def location_rolling_means(p: DataFrame, k: int = 7) -> DataFrame:
-    """Trailing k-row means of the three daily changes per location."""
-    out = p.select("country", "subregion", "date", *CHANGES)
+    """Trailing k-row means of the three daily changes per location.
+
+    Identical rows (copies of a repeated location) are collapsed first, in a
+    partial aggregation, so the window per location runs over its distinct
+    rows: one row per date for an ordinary location, whose means are those
+    of its own series; a location repeated many times costs no more. The
+    copies are then restored, spread over tasks when there are many.
+    """
+    rows = p.select("country", "subregion", "date", *CHANGES)
+    out = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
     for c in CHANGES:
         out = rolling_mean(out, LOCATION, c, k)
+    out = repeat_rows(out, "__copies", spread_by=LOCATION)
     return out.select("country", "subregion", "date", *[f"{c}_rollmean_{k}" for c in CHANGES])
 
 
@@ -101,8 +111,14 @@ def location_rolling_means(p: DataFrame, k: int = 7) -> DataFrame:
 def sorted_panel(p: DataFrame) -> DataFrame:
     """All rows with keys and totals, numbered in (country, subregion, date) order."""
     rows = p.select("country", "subregion", "date", *TOTALS)
-    numbered = number_rows(rows, CANONICAL_ORDER, "position")
-    return numbered.select("position", "country", "subregion", "date", *TOTALS)
+    # Identical rows take consecutive positions in any order: collapse them
+    # (partial aggregation), number the distinct rows weighted by their
+    # copies, then restore the copies, so no location sits in one task.
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    numbered = number_rows(distinct, CANONICAL_ORDER, "__first", weight="__copies")
+    copies = repeat_rows(numbered, "__copies", spread_by=LOCATION, index="__copy")
+    return copies.select((F.col("__first") + F.col("__copy")).cast("long").alias("position"),
+                         "country", "subregion", "date", *TOTALS)
 
 
 def panel_tail_rows(p: DataFrame, n: int = 6) -> DataFrame:

@@ -131,3 +131,39 @@ def test_repeated_locations_match_brute_force(spark, monkeypatch, chunk):
     merged_got = Counter(tuple(_norm(str(v) if i == 2 else v) for i, v in enumerate(r))
                          for r in merged)
     assert merged_got == merged_want
+
+
+def test_positions_and_means_with_many_copies(spark):
+    """sorted_panel numbers 1..n without gaps when rows repeat, also when a
+    large group of identical rows is spread over tasks; rolling means of an
+    unrepeated location are unaffected by its repeated neighbours."""
+    from pyspark.sql import functions as F
+
+    from cumulus.operators.selection import number_rows
+    from cumulus.operators.reshape import repeat_rows
+    from cumulus.plans import reports
+
+    wides = {"confirmed": _frame(spark, CONFIRMED), "dead": _frame(spark, DEAD),
+             "recovered": _frame(spark, RECOVERED)}
+    p = panel.enriched_panel(wides).cache()
+    n = p.count()
+    positions = sorted(r.position for r in reports.sorted_panel(p).collect())
+    assert positions == list(range(1, n + 1))
+
+    # A group of 9 identical rows cut into chunks of 2 keeps every copy and index.
+    df = spark.createDataFrame([("a", 9), ("b", 1), ("c", 2)], "k string, n long")
+    got = sorted((r.k, r.i) for r in repeat_rows(df, "n", chunk=2, spread_by=["k"],
+                                                   index="i").collect())
+    assert got == [("a", i) for i in range(9)] + [("b", 0)] + [("c", 0), ("c", 1)]
+
+    # Weighted numbering equals numbering of the expanded rows.
+    rows = spark.createDataFrame([("x", "", 1, 3), ("x", "", 2, 1), ("y", "", 1, 2)],
+                                 "c string, s string, d int, w long")
+    numbered = number_rows(rows, [("c", "asc"), ("s", "asc"), ("d", "asc")], "pos", weight="w")
+    assert sorted((r.c, r.d, r.pos) for r in numbered.collect()) == [
+        ("x", 1, 1), ("x", 2, 4), ("y", 1, 5)]
+
+    means = reports.location_rolling_means(p, 2).where(F.col("country") == "Duna")
+    got = [r.new_confirmed_rollmean_2 for r in means.orderBy("date").collect()]
+    assert got == [None, None, -0.5, -1.0]
+    p.unpersist()
