@@ -83,7 +83,8 @@ def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]],
 
 
 def number_rows(df: DataFrame, order: Sequence[tuple[str, str]],
-                position: str = "position", weight: str | None = None) -> DataFrame:
+                position: str = "position", weight: str | None = None,
+                group_keys: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` without a global window.
 
     A single ``row_number()`` over the whole table would pull every row into
@@ -96,10 +97,15 @@ def number_rows(df: DataFrame, order: Sequence[tuple[str, str]],
 
     With ``weight``, each row stands for that many rows (identical rows
     collapsed beforehand) and ``position`` is the first of its positions.
+    ``group_keys`` sets how many leading keys form the groups (all but the
+    last by default); the remaining keys order rows inside a group, which
+    keeps the grouped tables small when the trailing keys only break ties.
     """
     keys = [c for c, _ in order]
-    if len(keys) == 1:
-        groups: list[str] = []
+    if group_keys is not None:
+        groups: list[str] = keys[:group_keys]
+    elif len(keys) == 1:
+        groups = []
     else:
         groups = keys[:-1]
     spec = sort_spec(order=order)

@@ -21,7 +21,8 @@ projections, with no window over panel rows.
 Copies of a location. The panel rows of a location on one date are the
 product of its confirmed, dead and recovered copies, ordered by confirmed
 copy, then dead copy, then recovered copy; copies of one variant (one
-distinct row) are adjacent and variants follow their first input row. Each
+distinct row) are adjacent and variants are ordered by content:
+coordinates, then which values are NULL, then the values. Each
 row's previous row is the one before it in (date, copy) order, so identical
 copies after the first change by zero. One window per location runs over
 its distinct variant combinations only.
@@ -122,8 +123,7 @@ def _variants(wide: DataFrame, days: list[DayColumn], order: list[dt.date], meas
     Identical copies of a location collapse here, in a partial aggregation
     inside every task before the shuffle, so a group of copies holding a
     large share of the table costs one row per task, not one per copy.
-    ``__<measure>_row``, the first input row of the variant, orders the
-    distinct variants of a location.
+    ``__<measure>_row``, the first input row of the variant, identifies it.
     """
     loc = location_columns() if coordinates else location_columns()[:2]
     ids = ["country", "subregion", "lat", "long"] if coordinates else ["country", "subregion"]
@@ -179,20 +179,28 @@ def _copy_count() -> Column:
             * F.coalesce(F.col("__recovered_n"), F.lit(1)))
 
 
+def _content_order(series: str) -> list[Column]:
+    """Sort keys that order distinct series by content: which values are
+    NULL, then the values with NULLs read as 0 (a total order, the same in
+    any SQL engine). A missing series (no match in the join) sorts first."""
+    return [F.transform(series, lambda x: x.isNull()).asc_nulls_first(),
+            F.transform(series, lambda x: F.coalesce(x, F.lit(0).cast("long"))).asc_nulls_first()]
+
+
 def _with_copy_order(joined: DataFrame) -> DataFrame:
     """Columns that give every copy the previous panel row's values.
 
     A location's panel rows on one date list its copies in a fixed order:
     by confirmed copy, then dead copy, then recovered copy, copies of one
-    variant adjacent and variants in order of first input row. The
-    previous row of the first copy is the preceding copy on the same date,
-    or the last copy on the previous date. This window runs over distinct
-    variant combinations (identical copies already collapsed), partitioned
-    by location by the join.
+    variant adjacent and distinct variants ordered by content (coordinates,
+    then series; see ``_content_order``). The previous row of the first copy
+    is the preceding copy on the same date, or the last copy on the previous
+    date. This window runs over distinct variant combinations (identical
+    copies already collapsed), partitioned by location by the join.
     """
     ordered = Window.partitionBy(*LOCATION_KEY).orderBy(
-        "__confirmed_row", F.col("__dead_row").asc_nulls_first(),
-        F.col("__recovered_row").asc_nulls_first())
+        F.col("lat").asc_nulls_first(), F.col("long").asc_nulls_first(),
+        *_content_order("confirmed"), *_content_order("dead"), *_content_order("recovered"))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_confirmed = F.lag("__confirmed_row").over(ordered).eqNullSafe(F.col("__confirmed_row"))
     same_dead = F.lag("__dead_row").over(ordered).eqNullSafe(F.col("__dead_row"))

@@ -100,8 +100,13 @@ def location_rolling_means(p: DataFrame, k: int = 7) -> DataFrame:
     """
     rows = p.select("country", "subregion", "date", *CHANGES)
     out = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    for c in CHANGES:
-        out = rolling_mean(out, LOCATION, c, k)
+    # Distinct rows of one date follow their changes, so the frames are fixed.
+    w = (Window.partitionBy(*LOCATION)
+         .orderBy(*[F.col(c).asc_nulls_first() for c in ("date", *CHANGES)])
+         .rowsBetween(1 - k, 0))
+    out = out.withColumns({
+        f"{c}_rollmean_{k}": F.when(F.count(c).over(w) == k, F.sum(c).over(w) / F.lit(float(k)))
+        for c in CHANGES})
     out = repeat_rows(out, "__copies", spread_by=LOCATION)
     return out.select("country", "subregion", "date", *[f"{c}_rollmean_{k}" for c in CHANGES])
 
@@ -115,7 +120,10 @@ def sorted_panel(p: DataFrame) -> DataFrame:
     # (partial aggregation), number the distinct rows weighted by their
     # copies, then restore the copies, so no location sits in one task.
     distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    numbered = number_rows(distinct, CANONICAL_ORDER, "__first", weight="__copies")
+    # Totals break ties between rows of one location-day, so positions are
+    # fixed by the rows' contents.
+    order = [*CANONICAL_ORDER, *[(t, "asc") for t in TOTALS]]
+    numbered = number_rows(distinct, order, "__first", weight="__copies", group_keys=2)
     copies = repeat_rows(numbered, "__copies", spread_by=LOCATION, index="__copy")
     return copies.select((F.col("__first") + F.col("__copy")).cast("long").alias("position"),
                          "country", "subregion", "date", *TOTALS)
@@ -162,8 +170,11 @@ def negative_totals_audit(p: DataFrame) -> DataFrame:
 def negative_changes_audit(p: DataFrame) -> DataFrame:
     """Downward revisions: rows with a negative daily change, ranked."""
     rows = filter_any_negative(p, CHANGES).select("country", "subregion", "date", *TOTALS, *CHANGES)
-    order = [*CANONICAL_ORDER, ("new_deaths", "desc"), ("new_confirmed", "desc")]
-    out = number_rows(rows, order, "rank")
+    # After the documented keys, the remaining columns break ties, so ranks
+    # are fixed by the rows' contents.
+    order = [*CANONICAL_ORDER, ("new_deaths", "desc"), ("new_confirmed", "desc"),
+             ("new_recovered", "desc"), *[(t, "asc") for t in TOTALS]]
+    out = number_rows(rows, order, "rank", group_keys=2)
     return out.select("rank", "country", "subregion", "date", *TOTALS, *CHANGES)
 
 

@@ -2,7 +2,7 @@
 
 The brute force lists every copy one by one: a location's panel rows on a
 date are the product of its confirmed, dead and recovered copies, in the
-order the panel documents (variants by first input row, copies of one
+order the panel documents (variants ordered by content, copies of one
 variant adjacent), and each row's previous row is the one before it in
 (date, copy) order. The Spark plan instead collapses identical copies and
 repeats the rows; both must give the same multiset of rows.
@@ -48,15 +48,20 @@ def _frame(spark, rows):
     return spark.createDataFrame([(s, c, la, lo, *v) for s, c, la, lo, v in rows], SCHEMA)
 
 
+def _content_key(key):
+    """Coordinates, then which values are NULL, then the values (NULL as 0)."""
+    coords = key[2] or ()
+    values = key[3]
+    return (coords, tuple(v is None for v in values), tuple(v or 0 for v in values))
+
+
 def _ordered_copies(rows, with_coordinates):
-    """Copies grouped by variant, variants in order of first appearance."""
-    first, count = {}, Counter()
-    for i, (s, c, la, lo, v) in enumerate(rows):
-        key = (c, s or "", (la, lo) if with_coordinates else None, tuple(v))
-        first.setdefault(key, i)
-        count[key] += 1
+    """Copies grouped by variant, variants ordered by content."""
+    count = Counter()
+    for s, c, la, lo, v in rows:
+        count[(c, s or "", (la, lo) if with_coordinates else None, tuple(v))] += 1
     out = {}
-    for key in sorted(first, key=first.get):
+    for key in sorted(count, key=_content_key):
         out.setdefault((key[0], key[1]), []).extend([key] * count[key])
     return out
 

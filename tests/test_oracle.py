@@ -1,81 +1,31 @@
 """Every job with reference SQL gives the same rows as DuckDB on the same tables.
 
-Where a location's copies in a wide table differ, the order of its rows on
-one date (and so its daily changes, and every sum of them) is not defined.
-The comparison therefore runs on a copy of the tables without such
-conflicting copies; identical copies stay, as their result is defined.
+The reference SQL states every column, including those of locations that
+repeat in the wide tables (copies ordered by content, ties broken by the
+remaining columns), so the comparison runs on the tables as they are: the
+sf0.01 tables and the small odd tables with NULLs, repeated rows and
+conflicting copies.
 """
 
 import os
-import shutil
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from cumulus.plans import jobs
 from cumulus.plans.oracle import oracle_queries
-from oracle_compare import compare, duckdb_rows
+from oracle_compare import compare
 
-# Jobs that expose per-row values whose order among identical copies of a
-# location-day is free (row positions, rolling frames across copies).
-ORDER_DEPENDENT = {"sorted_panel", "location_rolling_means"}
 
-REPEATED_SQL = """
-SELECT DISTINCT country, subregion FROM M GROUP BY country, subregion, date HAVING count(*) > 1
-"""
-
-WIDE = ("confirmed_wide", "deaths_wide", "recovered_wide")
-
-
-@pytest.fixture(scope="module")
-def folder(sf001, tmp_path_factory):
-    """The sf0.01 tables without locations whose copies differ in a wide table."""
-    out = tmp_path_factory.mktemp("without_conflicts")
-    con = duckdb.connect()
-    for t in WIDE:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t)}.parquet')")
-    conflicting = " UNION ".join(
-        f"SELECT country_region AS c, coalesce(province_state, '') AS s FROM (SELECT DISTINCT * FROM {t}) "
-        f"GROUP BY 1, 2 HAVING count(*) > 1" for t in WIDE)
-    for t in WIDE:
-        con.execute(
-            f"COPY (SELECT * FROM {t} WHERE (country_region, coalesce(province_state, '')) "
-            f"NOT IN (SELECT c, s FROM ({conflicting}))) TO '{out / t}.parquet' (FORMAT PARQUET)")
-    for t in ("case_reports", "status_map"):
-        shutil.copy(os.path.join(sf001, f"{t}.parquet"), out / f"{t}.parquet")
-    return str(out)
-
-
-@pytest.fixture(scope="module")
-def repeated_locations(folder):
-    shared = oracle_queries()["enriched_panel"].rsplit("SELECT * FROM P", 1)[0]
-    _, rows = duckdb_rows(folder, shared + REPEATED_SQL)
-    return rows
-
-
-def _without(df, locations):
-    if not locations:
-        return df
-    spark = df.sparkSession
-    drop = spark.createDataFrame(locations, "country string, subregion string")
-    return df.join(drop, ["country", "subregion"], "left_anti").select(*df.columns)
-
-
-def _sql_without(sql, locations):
-    keys = ", ".join("(" + ", ".join("'" + v.replace("'", "''") + "'" for v in loc) + ")"
-                     for loc in locations)
-    return (f"SELECT * FROM ({sql}) WHERE (country, subregion) NOT IN ({keys})"
-            if locations else sql)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, folder, repeated_locations, name):
+def test_job_matches_reference_sql(spark, folder, name):
     sql = oracle_queries()[name]
     df = getattr(jobs, name)(spark, folder)
-    if name in ORDER_DEPENDENT:
-        df = _without(df, repeated_locations)
-        sql = _sql_without(sql, repeated_locations)
     problem = compare(df, folder, sql)
     assert problem is None, problem
 
