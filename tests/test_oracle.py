@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.plans import jobs
+from cumulus.plans import jobs, operations
 from cumulus.plans.oracle import oracle_queries
 from oracle_compare import compare
 
@@ -22,10 +22,18 @@ def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
+def _job(name):
+    """The job named ``name``: an analysis, or a single-operator job."""
+    f = getattr(operations, name, None)
+    if f is not None and getattr(f, "__module__", None) == operations.__name__:
+        return f
+    return getattr(jobs, name)
+
+
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_job_matches_reference_sql(spark, folder, name):
     sql = oracle_queries()[name]
-    df = getattr(jobs, name)(spark, folder)
+    df = _job(name)(spark, folder)
     problem = compare(df, folder, sql)
     assert problem is None, problem
 
