@@ -27,3 +27,12 @@ def oracle_queries() -> dict[str, str]:
     files = _sql_files()
     shared = files.pop(SHARED).rstrip()
     return {name[:-4]: f"{shared}\n{body}" for name, body in sorted(files.items())}
+
+
+def shared_definitions() -> str:
+    """The shared ``WITH`` clause that every statement starts with."""
+    return _sql_files()[SHARED].rstrip()
+
+
+# Names the shared clause defines, for callers that materialize them once.
+SHARED_NAMES = ("c_long", "d_long", "r_long", "M", "P", "F", "FL")

@@ -10,15 +10,36 @@ from collections import Counter
 
 import duckdb
 
+from cumulus.plans.oracle import SHARED_NAMES, shared_definitions
+
 TABLES = ("confirmed_wide", "deaths_wide", "recovered_wide", "case_reports", "status_map")
 
 
+_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
+
+
+def _connection(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection over ``folder``'s tables with the shared
+    definitions (long measures, M, P, F, FL) computed once as tables."""
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        for t in TABLES:
+            path = os.path.join(folder, f"{t}.parquet")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        shared = shared_definitions()
+        for name in SHARED_NAMES:
+            con.execute(f"CREATE TABLE {name} AS {shared}\nSELECT * FROM {name}")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    """Run a statement; one that starts with the shared clause reads the
+    shared definitions from tables computed once per folder."""
+    shared = shared_definitions()
+    if sql.startswith(shared):
+        sql = "WITH __shared AS (SELECT 1)\n" + sql[len(shared):]
+    rel = _connection(folder).sql(sql)
     cols = list(rel.columns)
     return cols, rel.fetchall()
 
