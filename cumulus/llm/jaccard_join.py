@@ -225,7 +225,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     close = marks.join(shared, "mark").select("doc_id").distinct()
     close = close.join(first.select(F.col("first").alias("doc_id")), "doc_id").checkpoint()
     sets = _sets(_chosen(documents, close), size).dropDuplicates(["doc_id"]).checkpoint()
-    members, pairs = _bundles(_prefixes(sets, percent))
+    members, pairs = _bundles(_prefixes(sets, percent).checkpoint())
     pairs = pairs.checkpoint()
     located = members.join(sets, "doc_id")
     left = pairs.join(located, pairs.left == located.bundle)
