@@ -32,8 +32,8 @@ from cumulus.llm.text import SPACED, Texts, chunks, mix, shingles, words
 BAND = 1.5
 #: Documents of a bundle, about.
 BUNDLE = 256
-#: A list of this many document ids is small enough to send to every task.
-SENT_IDS = 2_000_000
+#: A list of this many numbers (16 MB) is small enough to send to every task.
+SENT_KEYS = 2_000_000
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,8 +123,12 @@ def _sets(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles of each document's prefix that others hold too (those held by one document come first)."""
-    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    """The shingles of each document's prefix that others hold too (those held by one document come first).
+
+    Shingles are told apart by 40 bits here. Two that look alike count as one in
+    every set, which may add a candidate but hides none.
+    """
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftrightunsigned("shingle", 24))
     common = held.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     per_document = held.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("common"))
     n = F.size("shingles")
@@ -199,11 +203,11 @@ def _verify(percent: int):
     return run
 
 
-def _chosen(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents with the given ids; a short list is sent to the documents, a long one joined by shuffle."""
-    if ids.count() <= SENT_IDS:
-        ids = F.broadcast(ids)
-    return documents.join(ids, "doc_id", "left_semi")
+def _chosen(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows with one of the given keys; a short list is sent to the rows, a long one joined by shuffle."""
+    if keys.count() <= SENT_KEYS:
+        keys = F.broadcast(keys)
+    return rows.join(keys, on, "left_semi")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -220,11 +224,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     documents = documents.select("doc_id", "text")
     measured = _measured(documents, size, percent).checkpoint()
     first = measured.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    marks = measured.select("doc_id", "high", F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("high").alias("a"), F.max("high").alias("b")).where("a <> b").select("mark")
-    close = marks.join(shared, "mark").select("doc_id").distinct()
+    # 48 bits tell marks apart well enough: a chance match only adds a document to what is joined below.
+    marks = measured.select("doc_id", "high", F.explode("marks").alias("mark")).withColumn("mark", F.shiftrightunsigned("mark", 16))
+    shared = marks.groupBy("mark").agg(F.min("high").alias("a"), F.max("high").alias("b")).where("a <> b").select("mark").checkpoint()
+    close = _chosen(marks, shared, "mark").select("doc_id").distinct()
     close = close.join(first.select(F.col("first").alias("doc_id")), "doc_id").checkpoint()
-    sets = _sets(_chosen(documents, close), size).dropDuplicates(["doc_id"]).checkpoint()
+    sets = _sets(_chosen(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
     members, pairs = _bundles(_prefixes(sets, percent).checkpoint())
     pairs = pairs.checkpoint()
     located = members.join(sets, "doc_id")

@@ -28,8 +28,8 @@ from cumulus.llm import spans as sp
 from cumulus.llm.suffixes import common_prefixes, suffix_array
 from cumulus.llm.text import RangeHash, as_texts, chunks
 
-#: Length of the runs that serve as anchors.
-ANCHOR = 32
+#: Length of the runs that serve as anchors; longer than most stock phrases, which many documents share.
+ANCHOR = 64
 #: Bytes of text sorted at once; the pieces of one anchor stay together.
 SHARD_BYTES = 1 << 20
 
@@ -88,7 +88,7 @@ def repeated_in(pieces: list[bytes], length: int) -> list[tuple[np.ndarray, np.n
     """For each piece, the spans covered by strings of `length` bytes that start twice among all pieces."""
     # 0xFF occurs in no UTF-8 text; a window that would reach over it is no window.
     text = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)
-    shared = common_prefixes(text, suffix_array(text), length)
+    shared = common_prefixes(text, suffix_array(text), length, length)
     out, at = [], 0
     for piece in pieces:
         hits = np.flatnonzero(shared[at : at + max(len(piece) - length + 1, 0)] >= length)

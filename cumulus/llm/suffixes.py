@@ -154,10 +154,11 @@ def _by_rank(names: np.ndarray) -> np.ndarray:
         span *= 2
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each position, the longest prefix that its suffix shares with another suffix, up to `most`.
+def common_prefixes(text: np.ndarray, order: np.ndarray, least: int, most: int) -> np.ndarray:
+    """For each position, the longest prefix that its suffix shares with another suffix.
 
-    The values stand in text order (permuted), not in sorted order.
+    Prefixes below `least` count as 0, those above `most` as `most`. The values
+    stand in text order (permuted), not in sorted order.
     """
     from cumulus.llm.text import RangeHash
 
@@ -167,14 +168,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
         return shared
     digest = RangeHash(text)
     a, b = order[:-1], order[1:]
-    room = np.minimum(n - np.maximum(a, b), most)
-    low = np.zeros(n - 1, np.int64)
-    high = room.copy()
+    room = n - np.maximum(a, b)
+    a, b, room = a[room >= least], b[room >= least], room[room >= least]
+    equal = digest(a, a + least) == digest(b, b + least)
+    a, b, room = a[equal], b[equal], room[equal]
+    low = np.full(len(a), least)
+    high = np.minimum(room, most)
     while (open_ := low < high).any():
         middle = (low + high + 1) // 2
         equal = digest(a, a + middle) == digest(b, b + middle)
         low = np.where(open_ & equal, middle, low)
         high = np.where(open_ & ~equal, middle - 1, high)
     shared[a] = low
-    shared[b] = np.maximum(shared[b], low)
+    np.maximum.at(shared, b, low)
     return shared
