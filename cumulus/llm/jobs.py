@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import chunk_dedup, decontaminate, fingerprint, jaccard_join, repeated_bytes
+from cumulus.llm import chunk_dedup, decontaminate, fingerprint, jaccard_join, mixture, page_text, repeated_bytes
 from cumulus.sources.tables import read_table
 
 
@@ -38,3 +38,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the bytes of repeated 200-byte strings."""
     return repeated_bytes.remaining(read_table(spark, folder, "documents"), length=200)
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.page_texts(read_table(spark, folder, "pages"))
+
+
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources at weights 1, 2, 3 in turn takes of each document."""
+    return mixture.taken_words(read_table(spark, folder, "documents"))
