@@ -1,3 +1,57 @@
-"""Stages that clean and mix a text corpus."""
+"""Turns a raw text corpus into a training mix, stage by stage.
 
-STAGES: list = []
+Each stage takes all documents that the one before it kept. The first four
+return documents with the columns they came with; the last one returns those
+that the mix takes, with their first slot and the number of words taken.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cumulus.llm import chunk_dedup, decontaminate, jaccard_join, mixture, toxicity
+from cumulus.session import run_folder
+from cumulus.sources.tables import read_table
+
+
+def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that read as toxic."""
+    return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group of near duplicates (five words, similarity 0.8)."""
+    return jaccard_join.one_of_each_group(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages that stand in an earlier document as well."""
+    return chunk_dedup.without_repeats(docs)
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages of the test items."""
+    return decontaminate.without_items(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mixes the sources to their target weights."""
+    return mixture.mixed(docs)
+
+
+STAGES = [
+    ("toxicity", reject_toxic),
+    ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("benchmark_passages", cut_benchmark_passages),
+    ("source_mix", mix_sources),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Applies all stages to the documents of a folder; each result is stored below the shared folder."""
+    docs, folder = read_table(spark, sf_dir, "documents"), run_folder(spark, "corpus")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return docs

@@ -26,14 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import components
+from cumulus.llm.keys import with_keys, without_keys
 from cumulus.llm.text import SPACED, Texts, chunks, mix, shingles, words
 
 #: Ratio between the largest and the smallest set size of a band.
 BAND = 1.5
 #: Documents of a bundle, about.
 BUNDLE = 256
-#: A list of this many numbers (16 MB) is small enough to send to every task.
-SENT_KEYS = 2_000_000
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,13 +202,6 @@ def _verify(percent: int):
     return run
 
 
-def _chosen(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows with one of the given keys; a short list is sent to the rows, a long one joined by shuffle."""
-    if keys.count() <= SENT_KEYS:
-        keys = F.broadcast(keys)
-    return rows.join(keys, on, "left_semi")
-
-
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links of similar shingle sets.
 
@@ -226,10 +218,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     first = measured.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
     # 48 bits tell marks apart well enough: a chance match only adds a document to what is joined below.
     marks = measured.select("doc_id", "high", F.explode("marks").alias("mark")).withColumn("mark", F.shiftrightunsigned("mark", 16))
-    shared = marks.groupBy("mark").agg(F.min("high").alias("a"), F.max("high").alias("b")).where("a <> b").select("mark").checkpoint()
-    close = _chosen(marks, shared, "mark").select("doc_id").distinct()
-    close = close.join(first.select(F.col("first").alias("doc_id")), "doc_id").checkpoint()
-    sets = _sets(_chosen(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
+    shared = marks.groupBy("mark").agg(F.min("high").alias("a"), F.max("high").alias("b")).where("a <> b").select("mark")
+    close = with_keys(marks, shared, "mark").select("doc_id").distinct()
+    close = close.join(first.select(F.col("first").alias("doc_id")), "doc_id")
+    sets = _sets(with_keys(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
     members, pairs = _bundles(_prefixes(sets, percent).checkpoint())
     pairs = pairs.checkpoint()
     located = members.join(sets, "doc_id")
@@ -254,4 +246,4 @@ def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     groups = near_duplicates(documents, size, percent)
     extra = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti")
+    return without_keys(documents, extra, "doc_id")

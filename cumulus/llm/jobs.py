@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import chunk_dedup, decontaminate, fingerprint, jaccard_join, mixture, page_text, repeated_bytes
+from cumulus.llm import chunk_dedup, cross_entropy, decontaminate, fingerprint, jaccard_join, mixture, page_text, quality, repeated_bytes, toxicity
+from cumulus.llm.features import held_out
 from cumulus.sources.tables import read_table
 
 
@@ -48,3 +49,19 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources at weights 1, 2, 3 in turn takes of each document."""
     return mixture.taken_words(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from confirmed examples and unlabelled text."""
+    return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, from 0 (low quality) over 1 (toxic) to 2 (good)."""
+    return quality.grades(read_table(spark, folder, "documents"), quality.ratings(read_table(spark, folder, "labels")), top=2)
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document reads like text labelled good than like the whole corpus."""
+    good = quality.ratings(read_table(spark, folder, "labels")).where("grade = 2").where(~held_out())
+    return cross_entropy.loss_differences(read_table(spark, folder, "documents"), good)
