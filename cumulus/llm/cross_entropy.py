@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.llm.keys import listed
 from cumulus.llm.text import SPACED, Texts, chunks, mix, words
 
 #: N-grams are counted in 2^BITS places; the models fit in memory at any corpus size.
-BITS = 21
+BITS = 20
 #: Weight of the shorter n-gram, in occurrences.
 BACKOFF = 2.0
 #: Occurrences in the target text that make a word part of the vocabulary.
@@ -88,7 +89,7 @@ def loss_differences(documents: DataFrame, target: DataFrame) -> DataFrame:
     like the target. Texts without words, NULL too, get 0 throughout, and so
     does every document if no target has words.
     """
-    target = target.select("doc_id").distinct().withColumn("target", F.lit(True))
+    target = listed(target.select("doc_id").distinct().withColumn("target", F.lit(True)))
     parts = min(max(round(documents.count() / max(target.count(), 1)), 1), PARTS)
     part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(parts)).cast("int")
     marked = documents.select("doc_id", "text", part.alias("part")).join(target, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))

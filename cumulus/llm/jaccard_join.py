@@ -7,10 +7,10 @@ prefix shingles are bundled, and only bundles that share a prefix shingle are
 expanded to their members and verified exactly.
 
 Two steps keep it in proportion to the input. Copies of a set are one document
-throughout. And a first pass splits every set into classes by hash, one more
-than two similar sets can differ in: similar sets agree in a class, so a set
-that agrees with no other in any class is left out, whatever common phrases it
-holds. Only what remains is counted, ordered and joined.
+throughout. And a first pass splits every set into classes by hash, more than
+similar sets can differ in: they agree in a known share of the classes. A set
+that agrees with others in fewer is left out, whatever common phrases it holds.
+Only what remains is counted, ordered and joined.
 
 A bundle pair is compared in one task as a whole and returns just enough links
 to connect its groups, so thousands of near copies never become all their pairs.
@@ -31,6 +31,8 @@ from cumulus.llm.text import SPACED, Texts, chunks, mix, shingles, words
 
 #: Ratio between the largest and the smallest set size of a band.
 BAND = 1.5
+#: Classes of a set, as a multiple of the shingles in which a similar set may differ.
+SPARE = 1.5
 #: Documents of a bundle, about.
 BUNDLE = 256
 
@@ -51,47 +53,41 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def class_marks(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Marks of every set, and the set each belongs to: similar sets have a mark in common.
+def class_marks(values: np.ndarray, offsets: np.ndarray, percent: int, up: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks of every set, the set each belongs to, and how many of a set's marks any similar set shares.
 
     Sets x and y of similarity p differ in at most (|x| + |y|)(1 - p)/(1 + p)
-    shingles. With one class more than that, one class is equal in both.
+    shingles. With SPARE times as many classes, a good part of them is equal in
+    both. A set is compared within its band of sizes (`up` 0) and with the next
+    one (`up` 1) if a similar set may reach it.
     """
     n = np.diff(offsets)
-    steps = np.ceil(BAND ** np.arange(0, 64)).astype(np.int64)
-    steps = np.unique(steps)
+    steps = np.unique(np.ceil(BAND ** np.arange(0, 64)).astype(np.int64))
     band = np.searchsorted(steps, n, "right")
+    floor, top = (steps[np.minimum(band + k, len(steps) - 1)] for k in (0, up))
+    chosen = (n > 0) & ((up == 0) | (100 * n >= percent * floor))
+    classes = (SPARE * 2 * top * (100 - percent) / (100 + percent)).astype(np.int64) + 1
     doc = np.repeat(np.arange(len(n)), n)
-    marks, owner = [], []
-    # A set is compared within its band, and with the next if a similar set may reach it.
-    for up in (0, 1):
-        floor = steps[np.minimum(band, len(steps) - 1)]
-        chosen = (n > 0) & ((up == 0) | (100 * n >= percent * floor))
-        top = steps[np.minimum(band + up, len(steps) - 1)]
-        classes = 2 * top * (100 - percent) // (100 + percent) + 1
-        mine = chosen[doc]
-        own, held = doc[mine], values[mine]
-        kind = (held >> np.uint64(20)) % classes[own].astype(np.uint64)
-        # Order within a class does not matter: its shingles are added up.
-        order = np.lexsort((kind, own))
-        own, kind, held = own[order], kind[order], mix(held[order])
-        if not len(own):
-            continue
-        first = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (kind[1:] != kind[:-1])]))
-        total = np.add.reduceat(held, first)
-        own, kind = own[first], kind[first]
-        marks.append(mix(total + mix(kind + top[own].astype(np.uint64) * np.uint64(1 << 32))))
-        owner.append(own)
-        # Where the equal class may be an empty one, the sets share one of their lowest shingles.
-        most = (n + 100 * n // percent) * (100 - percent) // (100 + percent)
-        unsure = chosen & (classes - np.bincount(own, minlength=len(n)) >= classes - most)
-        for i in np.flatnonzero(unsure):
-            low = values[offsets[i] : offsets[i + 1]][: n[i] - -(-percent * n[i] // 100) + 1]
-            marks.append(mix(low + np.uint64(1)))
-            owner.append(np.full(len(low), i))
-    if not marks:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(marks), np.concatenate(owner)
+    mine = chosen[doc]
+    own, held = doc[mine], values[mine]
+    kind = (held >> np.uint64(20)) % classes[own].astype(np.uint64)
+    order = np.lexsort((kind, own))
+    own, kind, held = own[order], kind[order], mix(held[order])
+    first = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (kind[1:] != kind[:-1])])[: len(own)])
+    total = np.add.reduceat(held, first) if len(own) else held
+    own, kind = own[first], kind[first]
+    marks, owner = [mix(total + mix(kind + top[own].astype(np.uint64) * np.uint64(1 << 32)))], [own]
+    # Classes that are empty in both sets are equal too, but leave no mark.
+    most = (n + 100 * n // percent) * (100 - percent) // (100 + percent)
+    least = np.bincount(own, minlength=len(n)) - most
+    # Where all equal classes may be empty ones, the sets share one of their lowest shingles.
+    for i in np.flatnonzero(chosen & (least < 1)):
+        low = values[offsets[i] : offsets[i + 1]][: n[i] - -(-percent * n[i] // 100) + 1]
+        marks.append(mix(low + np.uint64(1)))
+        owner.append(np.full(len(low), i))
+    marks, owner = np.concatenate(marks), np.concatenate(owner)
+    order = np.argsort(owner, kind="stable")
+    return marks[order], owner[order], np.maximum(least, 1)
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -99,18 +95,19 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _measured(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, digest and marks of every document."""
+    """Set size, digest, and twice marks with the number of them to be shared, of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             values, offsets = shingle_sets(texts, size)
-            marks, owner = class_marks(values, offsets, percent)
-            order = np.argsort(owner, kind="stable")
-            lists = _lists(marks[order], np.searchsorted(owner[order], np.arange(len(texts) + 1)))
-            high, low = (pa.array(_sums(mix(values ^ np.uint64(salt)), offsets).view(np.int64)) for salt in (0x5BD1E995, 0x1B873593))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), high, low, lists], ["doc_id", "n", "high", "low", "marks"])
+            columns = [batch.column("doc_id"), pa.array(np.diff(offsets))]
+            columns += [pa.array(_sums(mix(values ^ np.uint64(salt)), offsets).view(np.int64)) for salt in (0x5BD1E995, 0x1B873593)]
+            for up in (0, 1):
+                marks, owner, least = class_marks(values, offsets, percent, up)
+                columns += [_lists(marks, np.searchsorted(owner, np.arange(len(texts) + 1))), pa.array(least)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "high", "low", "marks0", "least0", "marks1", "least1"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, high long, low long, marks array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, high long, low long, marks0 array<long>, least0 long, marks1 array<long>, least1 long")
 
 
 def _sets(documents: DataFrame, size: int) -> DataFrame:
@@ -217,9 +214,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     measured = _measured(documents, size, percent).checkpoint()
     first = measured.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
     # 48 bits tell marks apart well enough: a chance match only adds a document to what is joined below.
-    marks = measured.select("doc_id", "high", F.explode("marks").alias("mark")).withColumn("mark", F.shiftrightunsigned("mark", 16))
+    marks = measured.select("doc_id", "high", F.posexplode(F.array("marks0", "marks1")).alias("up", "marks")).select("doc_id", "high", "up", F.explode("marks").alias("mark")).withColumn("mark", F.shiftrightunsigned("mark", 16))
     shared = marks.groupBy("mark").agg(F.min("high").alias("a"), F.max("high").alias("b")).where("a <> b").select("mark")
-    close = with_keys(marks, shared, "mark").select("doc_id").distinct()
+    counted = with_keys(marks.drop("high"), shared, "mark").groupBy("doc_id", "up").count()
+    least = F.when(F.col("up") == 0, F.col("least0")).otherwise(F.col("least1"))
+    close = counted.join(measured.select("doc_id", "least0", "least1"), "doc_id").where(F.col("count") >= least).select("doc_id").distinct()
     close = close.join(first.select(F.col("first").alias("doc_id")), "doc_id")
     sets = _sets(with_keys(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
     members, pairs = _bundles(_prefixes(sets, percent).checkpoint())

@@ -11,15 +11,15 @@ SENT_KEYS = 2_000_000
 
 def with_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows whose key is in the list."""
-    return rows.join(_sent(keys), on, "left_semi")
+    return rows.join(listed(keys), on, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows whose key is not in the list, NULL keys included."""
-    return rows.join(_sent(keys), on, "left_anti")
+    return rows.join(listed(keys), on, "left_anti")
 
 
-def _sent(keys: DataFrame) -> DataFrame:
-    """Stores the list and counts it: a short one goes to the rows' tasks, a long one is joined by shuffle."""
+def listed(keys: DataFrame) -> DataFrame:
+    """A stored list of keys, ready to be joined: a short one goes to the rows' tasks, a long one is shuffled."""
     keys = keys.checkpoint()
     return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
