@@ -32,7 +32,7 @@ from cumulus.llm.text import SPACED, Texts, chunks, mix, shingles, words
 #: Ratio between the largest and the smallest set size of a band.
 BAND = 1.5
 #: Classes of a set, as a multiple of the shingles in which a similar set may differ.
-SPARE = 1.5
+SPARE = 1.3
 #: Documents of a bundle, about.
 BUNDLE = 256
 
@@ -94,20 +94,40 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _measured(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, digest, and twice marks with the number of them to be shared, of every document."""
+def _digest(values: np.ndarray, offsets: np.ndarray, salt: int) -> np.ndarray:
+    """A hash of every set."""
+    return mix(_sums(mix(values ^ np.uint64(salt)), offsets)).view(np.int64)
+
+
+def _measured(documents: DataFrame, size: int) -> DataFrame:
+    """Set size and a 128-bit digest of every document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches):
+            sets = shingle_sets(texts, size)
+            columns = [batch.column("doc_id"), pa.array(np.diff(sets[1])), *(pa.array(_digest(*sets, salt)) for salt in (1, 2))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "high", "low"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, high long, low long")
+
+
+def _marks(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per mark: document, mark, `up`, the number of marks to be shared, and a digest of the set.
+
+    48 bits tell marks apart well enough: a chance match only adds a document to
+    what is joined later. The digest has 40 bits, to see whether sets differ.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
-            values, offsets = shingle_sets(texts, size)
-            columns = [batch.column("doc_id"), pa.array(np.diff(offsets))]
-            columns += [pa.array(_sums(mix(values ^ np.uint64(salt)), offsets).view(np.int64)) for salt in (0x5BD1E995, 0x1B873593)]
+            sets = shingle_sets(texts, size)
+            digest = _digest(*sets, 1).view(np.uint64) >> np.uint64(24)
             for up in (0, 1):
-                marks, owner, least = class_marks(values, offsets, percent, up)
-                columns += [_lists(marks, np.searchsorted(owner, np.arange(len(texts) + 1))), pa.array(least)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "high", "low", "marks0", "least0", "marks1", "least1"])
+                marks, owner, least = class_marks(*sets, percent, up)
+                columns = [batch.column("doc_id").take(pa.array(owner)), pa.array((marks >> np.uint64(16)).view(np.int64)), pa.array(np.full(len(owner), up, np.int32)), pa.array(least[owner].astype(np.int32)), pa.array(digest[owner].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "up", "least", "digest"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, high long, low long, marks0 array<long>, least0 long, marks1 array<long>, least1 long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, mark long, up int, least int, digest long")
 
 
 def _sets(documents: DataFrame, size: int) -> DataFrame:
@@ -211,15 +231,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     Rows that repeat a doc_id are returned as often as they come.
     """
     documents = documents.select("doc_id", "text")
-    measured = _measured(documents, size, percent).checkpoint()
+    measured = _measured(documents, size).checkpoint()
     first = measured.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    # 48 bits tell marks apart well enough: a chance match only adds a document to what is joined below.
-    marks = measured.select("doc_id", "high", F.posexplode(F.array("marks0", "marks1")).alias("up", "marks")).select("doc_id", "high", "up", F.explode("marks").alias("mark")).withColumn("mark", F.shiftrightunsigned("mark", 16))
-    shared = marks.groupBy("mark").agg(F.min("high").alias("a"), F.max("high").alias("b")).where("a <> b").select("mark")
-    counted = with_keys(marks.drop("high"), shared, "mark").groupBy("doc_id", "up").count()
-    least = F.when(F.col("up") == 0, F.col("least0")).otherwise(F.col("least1"))
-    close = counted.join(measured.select("doc_id", "least0", "least1"), "doc_id").where(F.col("count") >= least).select("doc_id").distinct()
-    close = close.join(first.select(F.col("first").alias("doc_id")), "doc_id")
+    marks = _marks(documents, size, percent)
+    shared = marks.groupBy("mark").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b").select("mark")
+    counted = with_keys(marks.drop("digest"), shared, "mark").groupBy("doc_id", "up").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
+    close = counted.where("shared >= least").select("doc_id").distinct().join(first.select(F.col("first").alias("doc_id")), "doc_id")
     sets = _sets(with_keys(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
     members, pairs = _bundles(_prefixes(sets, percent).checkpoint())
     pairs = pairs.checkpoint()
