@@ -33,21 +33,22 @@ def grouped_sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
     return df.groupBy(*keys).agg(*[agg(m).alias(m) for m in measures])
 
 
-def _series_window(entity: Sequence[str], order: str):
-    return Window.partitionBy(*entity).orderBy(F.col(order).asc_nulls_first())
+def _series_window(entity: Sequence[str], order: str, ties: Sequence[str]):
+    """An entity's rows by ``order``; values break ties, so equal dates give one result."""
+    return Window.partitionBy(*entity).orderBy(*[F.col(c).asc_nulls_first() for c in (order, *ties)])
 
 
 def lag_delta(df: DataFrame, entity: Sequence[str], measures: Sequence[str],
               order: str = "date", prefix: str = "new_") -> DataFrame:
     """Add ``prefix + m = m - lag(m)`` per entity series; NULL on the first row."""
-    w = _series_window(entity, order)
+    w = _series_window(entity, order, measures)
     return df.withColumns({f"{prefix}{m}": F.col(m) - F.lag(m).over(w) for m in measures})
 
 
 def lag_growth(df: DataFrame, entity: Sequence[str], measures: Sequence[str],
                order: str = "date", suffix: str = "_inc") -> DataFrame:
     """Add ``m + suffix = 100 * (m / lag(m) - 1)`` per entity series, IEEE division."""
-    w = _series_window(entity, order)
+    w = _series_window(entity, order, measures)
     return df.withColumns({f"{m}{suffix}": growth_percent(F.col(m), F.lag(m).over(w))
                            for m in measures})
 
@@ -84,7 +85,7 @@ def rolling_mean(df: DataFrame, entity: Sequence[str], value: str, k: int = 7,
     NULL unless all ``k`` rows exist and hold a value, so a series whose first
     value is NULL gets NULL on its first ``k`` rows.
     """
-    frame = _series_window(entity, order).rowsBetween(1 - k, 0)
+    frame = _series_window(entity, order, [value]).rowsBetween(1 - k, 0)
     out = name or f"{value}_rollmean_{k}"
     mean = F.sum(value).over(frame) / F.lit(float(k))
     return df.withColumn(out, F.when(F.count(value).over(frame) == k, mean))

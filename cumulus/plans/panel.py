@@ -152,8 +152,12 @@ def _joined_wide(wides: Mapping[str, DataFrame], styles: Mapping[str, str]
     order = _row_order(headers["confirmed"])
     if order is None:
         return None
-    if not all(_one_column_per_date(headers[m]) for m in ("dead", "recovered")):
-        return None
+    # A day that a table has no column for matches nothing there, so its
+    # repeated locations must not multiply on it: the plan on long tables
+    # sees to that.
+    for m in ("dead", "recovered"):
+        if not _one_column_per_date(headers[m]) or not set(order) <= {c.date for c in headers[m]}:
+            return None
     left = _variants(wides["confirmed"], headers["confirmed"], order, "confirmed", True)
     for m in ("dead", "recovered"):
         right = _variants(wides[m], headers[m], order, m, False).select(
@@ -244,18 +248,11 @@ def _copy_kinds(joined: DataFrame) -> DataFrame:
 def _one_row_per_copy(rows: DataFrame) -> DataFrame:
     """Each joined row repeated ``__copies`` times, before the days are unpivoted.
 
-    Rows of more than ``COPY_CHUNK`` copies go through ``repeat_rows``,
-    which spreads their chunks over tasks; the others, nearly all rows, are
-    repeated where they are, so the wide rows keep the join's partitioning
-    and only large copy groups are shuffled again.
+    Large groups of copies are cut into chunks of ``COPY_CHUNK`` and spread
+    over tasks. All rows go the same way, so the join above runs once; one
+    wide row per location moves, not one per location and day.
     """
-    small = rows.where(F.col("__copies") <= COPY_CHUNK)
-    small = small.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                            F.col("__copies"))))
-    small = small.drop("__copy", "__copies")
-    large = repeat_rows(rows.where(F.col("__copies") > COPY_CHUNK), "__copies", COPY_CHUNK,
-                        LOCATION_KEY)
-    return small.unionByName(large)
+    return repeat_rows(rows, "__copies", COPY_CHUNK, LOCATION_KEY)
 
 
 def _unpivot_joined(joined: DataFrame, order: list[dt.date], with_previous: bool) -> DataFrame:

@@ -133,7 +133,8 @@ def panel_tail_rows(p: DataFrame, n: int = 6) -> DataFrame:
     """The last ``n`` rows in canonical order, with their positions."""
     rows = p.select("country", "subregion", "date", *TOTALS)
     total = rows.select(F.count(F.lit(1))).scalar()
-    reverse = [F.col("country").desc(), F.col("subregion").desc(), F.col("date").desc_nulls_first()]
+    # The order of ``sorted_panel`` from its end, totals as tie-breakers included.
+    reverse = [F.col(c).desc_nulls_first() for c in ("country", "subregion", "date", *TOTALS)]
     last = rows.orderBy(*reverse).limit(n)
     from_end = F.row_number().over(Window.orderBy(*reverse))
     out = last.withColumn("position", (total - from_end + 1).cast("long"))

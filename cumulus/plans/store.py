@@ -10,8 +10,8 @@ The merged panel, the long measure tables and the clean and quarantine
 tables are written the same way by their jobs.
 
 The table's folder name is a fingerprint of the input files (path, size and
-modification time, read through Spark's file-metadata column), so changed
-inputs give a new table and an unchanged folder is reused. A table counts
+modification time, listed by Spark) and of the library's code, so changed
+inputs or code give a new table and an unchanged folder is reused. A table counts
 as present only once its write has committed (``_SUCCESS``).
 """
 
@@ -21,6 +21,8 @@ import hashlib
 import json
 import os
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +34,26 @@ from cumulus.sources.tables import WIDE_TABLES, read_wide_tables, table_path
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the files under ``paths``: their names, sizes and times."""
-    files = []
+    """A digest of the files under ``paths`` (names, sizes and times) and of the library's code.
+
+    Files are listed, not read, and summed up to one row per path in Spark.
+    With the code in it, a table built by an older version is not read again.
+    """
+    marks = [code_digest()]
     for path in paths:
-        meta = (spark.read.parquet(path)
-                .select(F.col("_metadata.file_path").alias("p"),
-                        F.col("_metadata.file_size").alias("s"),
-                        F.col("_metadata.file_modification_time").cast("string").alias("t"))
-                .distinct().collect())
-        files.extend(sorted((r.p, r.s, r.t) for r in meta))
-    return hashlib.sha1(json.dumps(files).encode("utf-8")).hexdigest()[:20]
+        one = F.xxhash64("path", "length", F.col("modificationTime").cast("string"))
+        marks.append(str(spark.read.format("binaryFile").load(path).select(one.alias("h"))
+                         .agg(F.count("h"), F.sum(F.col("h").cast("decimal(38, 0)"))).first()))
+    return hashlib.sha1(json.dumps(marks).encode("utf-8")).hexdigest()[:20]
+
+
+@cache
+def code_digest() -> str:
+    """A digest of the modules that derive the stored tables."""
+    root = Path(__file__).parents[1]
+    files = [f for part in ("functions", "operators", "plans", "sources")
+             for f in sorted((root / part).glob("*.py"))]
+    return hashlib.sha1(b"".join(f.read_bytes() for f in files)).hexdigest()
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:

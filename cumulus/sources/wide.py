@@ -100,14 +100,15 @@ def require_identifiers(df: DataFrame, table_name: str = "wide table") -> None:
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:
-    """Rename published identifier headers to the standard names.
+    """Rename published identifier headers to the standard names and put them first.
 
-    Day columns keep their names and order; already standard tables pass
-    through untouched. Identifier columns are used by name, so their
-    position does not matter.
+    Day columns keep their names and order. An identifier that is absent
+    stays absent (see ``require_identifiers``).
     """
     renames = {old: new for old, new in CSV_IDENTIFIERS.items() if old in df.columns}
-    return df.withColumnsRenamed(renames) if renames else df
+    named = df.withColumnsRenamed(renames) if renames else df
+    first = [c for c in IDENTIFIERS if c in named.columns]
+    return named.select(*[f"`{c}`" for c in [*first, *[c for c in named.columns if c not in first]]])
 
 
 def _csv_schema(header: list[str]) -> T.StructType:

@@ -172,3 +172,18 @@ def test_positions_and_means_with_many_copies(spark):
     got = [r.new_confirmed_rollmean_2 for r in means.orderBy("date").collect()]
     assert got == [None, None, -0.5, -1.0]
     p.unpersist()
+
+
+def test_day_missing_from_another_table_matches_nothing_there(spark):
+    ids = "province_state string, country_region string, lat double, long double"
+    confirmed = spark.createDataFrame([("", "Velia", 1.0, 2.0, 5, 6)],
+                                      ids + ", d_2020_01_01 long, d_2020_01_02 long")
+    dead = spark.createDataFrame([("", "Velia", 1.0, 2.0, 1), ("", "Velia", 1.0, 2.0, 2)],
+                                 ids + ", d_2020_01_01 long")
+    for lacking in (("dead",), ("recovered",), ("dead", "recovered")):
+        wides = {"confirmed": confirmed,
+                 "dead": dead if "dead" in lacking else confirmed,
+                 "recovered": dead if "recovered" in lacking else confirmed}
+        rows = panel.merged_panel(wides).groupBy("date").count().orderBy("date").collect()
+        # Two rows match on the first day for each table that lacks the second one.
+        assert [r["count"] for r in rows] == [2 ** len(lacking), 1]

@@ -10,22 +10,15 @@ from cumulus.plans import audits, jobs
 from cumulus.sources.wide import MissingIdentifierError, parse_day_header
 
 # Reference labels of the original country classifier.
-STATUS = {
-    "Bangladesh": "Needs work", "Brazil": "Needs work", "Canada": "Almost there",
-    "Chile": "Needs work", "China": "Winning", "France": "Almost there",
-    "Germany": "Almost there", "India": "Needs work", "Iran": "Needs work",
-    "Italy": "Almost there", "Mexico": "Needs work", "Pakistan": "Needs work",
-    "Peru": "Needs work", "Qatar": "Needs work", "Russia": "Needs work",
-    "Saudi Arabia": "Needs work", "Spain": "Almost there", "Turkey": "Almost there",
-    "United Kingdom": "Almost there", "US": "Needs work",
-}
+# Invented names and labels.
+STATUS = {"Norwind": "Steady", "Ostmark Isles": "Rising", "Velia": "Falling"}
 
 
 def test_label_from_mapping(spark):
-    df = spark.createDataFrame([("Brazil",), ("Canada",), ("China",), ("Atlantis",), (None,)],
+    df = spark.createDataFrame([("Norwind",), ("Ostmark Isles",), ("Velia",), ("velia",), (None,)],
                                "country string")
     got = [r.s for r in df.select(label_from_mapping("country", STATUS).alias("s")).collect()]
-    assert got == ["Needs work", "Almost there", "Winning", "other", "other"]
+    assert got == ["Steady", "Rising", "Falling", "other", "other"]
 
 
 def test_day_headers():
