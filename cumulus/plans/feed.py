@@ -88,3 +88,34 @@ def feed_vs_panel_reconcile(state: DataFrame, merged: DataFrame) -> DataFrame:
                     F.coalesce("date", "__pd").alias("date"),
                     "feed_confirmed", "panel_confirmed", "feed_deaths", "panel_dead",
                     status.alias("status"))
+
+
+def feed_completeness_by_delay(feed: DataFrame) -> DataFrame:
+    """Per country, report day and delay in days: what its locations had reported by then.
+
+    A longer delay means a later report, so a location's current value at a
+    delay is that of its last report up to it. Each location contributes only
+    what changed at each delay, and one running total per country and report
+    day adds the changes up.
+    """
+    delay = F.greatest(F.floor((F.unix_micros(F.col("last_update").cast("timestamp"))
+                                - F.unix_micros(F.col("report_date").cast("timestamp")))
+                               / F.lit(86_400_000_000)), F.lit(0)).cast("int")
+    reports = (feed.dropDuplicates(["report_id"])
+               .select("country", F.coalesce("subregion", F.lit("")).alias("subregion"), "report_date",
+                       delay.alias("delay_days"), "last_update", "report_id", "confirmed", "deaths"))
+    location_day = ["country", "subregion", "report_date"]
+    last = reports.groupBy(*location_day, "delay_days").agg(
+        F.max(F.struct("last_update", "report_id", "confirmed", "deaths")).alias("r"))
+    before = Window.partitionBy(*location_day).orderBy("delay_days")
+    changed = last.select("country", "report_date", "delay_days", *[
+        (F.col(f"r.{m}") - F.coalesce(F.lag(f"r.{m}").over(before), F.lit(0))).alias(m)
+        for m in ("confirmed", "deaths")], (F.row_number().over(before) == 1).cast("long").alias("n_locations"))
+    measures = ["n_locations", "confirmed", "deaths"]
+    steps = changed.groupBy("country", "report_date", "delay_days").agg(*[F.sum(m).alias(m) for m in measures])
+    so_far = Window.partitionBy("country", "report_date").orderBy("delay_days")
+    known = steps.withColumns({m: F.sum(m).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) for m in measures})
+    final = F.last("confirmed").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return known.withColumn("__final", final).select(
+        "country", "report_date", "delay_days", *measures,
+        F.when(F.col("__final") != 0, 100.0 * F.col("confirmed") / F.col("__final")).alias("pct_confirmed"))

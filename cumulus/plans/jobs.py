@@ -336,6 +336,16 @@ def rolling_trend_by_status(spark: SparkSession, folder: str) -> DataFrame:
                                            S.LARGE_SET, S.ROLLING_DAYS)
 
 
+def panel_rolling_means_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing means of the three daily changes of every country."""
+    return reports.rolling_means_by_country(_panel(spark, folder), S.ROLLING_DAYS)
+
+
+def exact_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of each total and daily change over all panel rows."""
+    return profiles.exact_measure_quantiles(_panel(spark, folder))
+
+
 # Revision feed -------------------------------------------------------------------------------
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,3 +382,8 @@ def feed_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 def feed_vs_panel_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     merged = stored_merged_panel(spark, folder)
     return feed.feed_vs_panel_reconcile(latest_reports(_feed(spark, folder)), merged)
+
+
+def feed_completeness_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each country's counts of a day were after each delay."""
+    return feed.feed_completeness_by_delay(_feed(spark, folder))

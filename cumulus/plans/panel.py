@@ -38,7 +38,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions.expressions import growth_percent, guarded_percent
@@ -51,7 +51,7 @@ from cumulus.operators.reshape import (
     unpivot_days,
 )
 from cumulus.operators.series import lag_delta, lag_growth, outcome_percents
-from cumulus.sources.wide import DayColumn, day_columns
+from cumulus.sources.wide import read_wide_csv, DayColumn, day_columns
 
 MEASURES = ("confirmed", "dead", "recovered")
 KEYS = ("country", "subregion", "date")
@@ -323,6 +323,14 @@ def merged_panel(wides: Mapping[str, DataFrame],
     return _unpivot_joined(joined, order, with_previous=False).select(*MERGED_COLUMNS)
 
 
+def panel_from_csv(spark: SparkSession, confirmed: str, dead: str, recovered: str) -> DataFrame:
+    """The merged panel of three published CSV files, one path per measure."""
+    paths = {"confirmed": confirmed, "dead": dead, "recovered": recovered}
+    wides = {m: read_wide_csv(spark, path) for m, path in paths.items()}
+    keys = ["country", "subregion", "date", "lat", "long"]
+    return merged_panel(wides, dict.fromkeys(paths, "csv")).select(*keys, *MEASURES)
+
+
 def enrich(merged: DataFrame) -> DataFrame:
     """Derived columns of a merged panel, computed with one window per location.
 

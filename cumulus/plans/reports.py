@@ -322,6 +322,19 @@ def country_status(p: DataFrame, mapping: DataFrame) -> DataFrame:
     return label_by_lookup(countries, mapping, "country", "status", "other")
 
 
+def rolling_means_by_country(p: DataFrame, k: int = 7) -> DataFrame:
+    """Trailing k-row means of each country's three summed daily changes, for every country.
+
+    A country's change on a date is NULL if any of its rows lacks it. The window
+    runs over one summed row per country and date.
+    """
+    out = grouped_sum(p, ["country", "date"], CHANGES)
+    names = [f"{c}_rollmean_{k}" for c in CHANGES]
+    for change, name in zip(CHANGES, names):
+        out = rolling_mean(out, ["country"], change, k, name=name)
+    return out.select("country", "date", *names)
+
+
 def rolling_trend_by_status(p: DataFrame, mapping: DataFrame, n: int = 20,
                             k: int = 7) -> DataFrame:
     """Trailing k-row mean of daily new cases for the ``worst_n`` countries, with status."""

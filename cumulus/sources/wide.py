@@ -129,14 +129,13 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
     The header is read once (all columns as text, no inference pass); then the
     file is read with identifiers as text and coordinates as doubles and
-    counts as longs. Quoted commas in names are kept. Files with different
-    headers must be read separately: a CSV schema applies by position.
+    counts as longs. Quoted commas, quotes and line breaks in names are kept,
+    so a file is read by one task. Files with different headers must be read
+    separately: a CSV schema applies by position.
     """
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    df = (spark.read.option("header", True)
-          .option("mode", "PERMISSIVE")
-          .schema(_csv_schema(header))
-          .csv(path))
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE"}
+    header = spark.read.options(**options, inferSchema=False).csv(path).columns
+    df = spark.read.options(**options).schema(_csv_schema(header)).csv(path)
     return standardize_columns(df)
 
 
