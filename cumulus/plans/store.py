@@ -79,9 +79,14 @@ def stored_table(spark: SparkSession, folder: str, name: str,
 
 
 def stored_enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched panel of the wide tables in ``folder``, written once and read back."""
+    """The enriched panel of the wide tables in ``folder``, written once and read back.
+
+    Each task writes its rows by date, so a query of one day reads only the
+    pages of that day in every file.
+    """
     return stored_table(spark, folder, "enriched-panel",
-                        lambda: panel.enriched_panel(read_wide_tables(spark, folder)))
+                        lambda: panel.enriched_panel(read_wide_tables(spark, folder))
+                        .sortWithinPartitions("date"))
 
 
 def stored_merged_panel(spark: SparkSession, folder: str) -> DataFrame:
