@@ -186,7 +186,7 @@ def agg_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def agg_median(spark: SparkSession, folder: str) -> DataFrame:
     """Exact interpolated median of each total and change."""
-    q = exact_quantiles(_stacked(spark, folder), "key", "value", [0.5])
+    q = exact_quantiles(_stacked(spark, folder), "key", "value", [0.5], few_keys=True)
     return q.select("key", F.col("q0").alias("median"))
 
 
@@ -197,7 +197,7 @@ def agg_stddev(spark: SparkSession, folder: str) -> DataFrame:
 
 def agg_iqr(spark: SparkSession, folder: str) -> DataFrame:
     """Exact interquartile range of each total and change."""
-    q = exact_quantiles(_stacked(spark, folder), "key", "value", QUARTILES)
+    q = exact_quantiles(_stacked(spark, folder), "key", "value", QUARTILES, few_keys=True)
     return q.select("key", (F.col("q2") - F.col("q0")).alias("IQR"))
 
 

@@ -86,6 +86,6 @@ def exact_measure_quantiles(p: DataFrame) -> DataFrame:
     """Exact quartiles of each total and daily change, interpolated; NULL for a column without values."""
     measures = [*TOTALS, *CHANGES]
     stacked = p.select(*[F.col(m).cast("double").alias(m) for m in measures]).unpivot([], measures, "key", "value")
-    found = exact_quantiles(stacked, "key", "value", [0.25, 0.5, 0.75])
+    found = exact_quantiles(stacked, "key", "value", [0.25, 0.5, 0.75], few_keys=True)
     keys = p.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, measures))).alias("key"))
     return keys.join(found, "key", "left").select("key", F.col("q0").alias("q25"), F.col("q1").alias("median"), F.col("q2").alias("q75"))
