@@ -1,28 +1,32 @@
 """Scores documents by how much better a model of chosen text predicts them than a model of all text.
 
-Bigram models count the same hashed n-grams over the target documents and over
-the whole corpus. They share one vocabulary, the words that the target text
-uses often enough; all others count as one unknown word. A model gains by the
-size of its text alone, so the corpus is split into random parts about as large
-as the target text, each with a model of its own, and their losses are averaged.
-A document's own words are taken out before it is scored, or it would recognise
+Bigram models count the same n-grams over the target documents and over the
+whole corpus. They share one vocabulary, the words that the target text uses
+often enough; all others count as one unknown word. A model gains by the size of
+its text alone, so the corpus is split into random parts about as large as the
+target text, each with a model of its own, and their losses are averaged. A
+document's own words are taken out before it is scored, or it would recognise
 itself.
+
+The models grow with the corpus and are never in one place. Documents are scored
+in blocks of bounded size: each block lists its n-grams once, the lists are
+summed up by n-gram, and every block gets back the counts of its own n-grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.keys import listed
-from cumulus.llm.text import SPACED, Texts, chunks, mix, words
+from cumulus.llm.text import SPACED, chunks, mix, words
 
-#: N-grams are counted in 2^BITS places; the models fit in memory at any corpus size.
-BITS = 20
+#: Text scored together, in bytes; a longer document has a block of its own size.
+BLOCK_BYTES = 1 << 25
 #: Weight of the shorter n-gram, in occurrences.
 BACKOFF = 2.0
 #: Occurrences in the target text that make a word part of the vocabulary.
@@ -31,53 +35,60 @@ LEAST_COUNT = 10
 PARTS = 8
 
 
-def word_places(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Document and place of every word, from 1; place 0 is the unknown word."""
-    found = words(texts, SPACED)
-    return found.doc(), np.maximum(mix(found.hash) >> np.uint64(64 - BITS), 1).astype(np.int64)
+def word_hashes(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every word; hashes of single words are even."""
+    rows, hashes, before = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for _, texts in chunks(batches):
+        found = words(texts, SPACED)
+        rows.append(found.doc() + before)
+        hashes.append(found.hash & ~np.uint64(1))
+        before += len(texts)
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
-def pair_places(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Place of the bigram that ends with each word; a document's first word follows an empty one."""
-    before = np.concatenate([[-1], word[:-1]])[: len(word)]
-    before[np.concatenate([[True], doc[1:] != doc[:-1]])[: len(word)]] = -1
-    return (mix((word << BITS).view(np.uint64) + before.view(np.uint64)) >> np.uint64(64 - BITS)).astype(np.int64)
+def pair_hashes(row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odd hash of each word with the one before it, and whether there is one before it in its row."""
+    follows = np.zeros(len(row), bool)
+    follows[1:] = row[1:] == row[:-1]
+    pair = mix(np.roll(word, 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
+    return (pair | np.uint64(1)).view(np.int64), follows
 
 
-def corpus_counts(documents: DataFrame, parts: int, known: np.ndarray | None = None) -> np.ndarray:
-    """Counts over each part of the documents, and last over the target: of words, or of pairs of `known` words.
+def _counted(gram: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    """Distinct n-grams with their occurrences, and those in target text."""
+    gram, at = np.unique(gram, return_inverse=True)
+    return {"gram": gram, "n": np.bincount(at, minlength=len(gram)), "t": np.bincount(at, target, len(gram)).astype(np.int64)}
+
+
+def _flags(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(table.column("target").to_pylist(), bool)
+
+
+def _words_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row, word = word_hashes([batch])
+        part, target = batch.column("part").to_numpy()[row], _flags(batch)[row]
+        for k in np.unique(part):
+            found = _counted(word[part == k], target[part == k])
+            yield pa.RecordBatch.from_pydict({"part": np.full(len(found["gram"]), k, np.int32), **found})
 
-    `documents` has text, part (from 0) and target (boolean). The table has a fixed size.
-    """
-    sent = documents.sparkSession.sparkContext.broadcast(known)
-    names = [f"n{k}" for k in range(parts + 1)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((parts + 1, 1 << BITS), np.int64)
-        for batch, texts in chunks(batches):
-            doc, place = word_places(texts)
-            if sent.value is not None:
-                place = pair_places(doc, np.where(sent.value[place], place, 0))
-            part, target = (batch.column(n).to_numpy(zero_copy_only=False)[doc] for n in ("part", "target"))
-            np.add.at(counts, (part, place), 1)
-            np.add.at(counts[parts], place[target.astype(bool)], 1)
-        for start in range(0, 1 << BITS, 1 << 16):
-            some = counts[:, start : start + (1 << 16)]
-            place = np.flatnonzero(some.any(axis=0))
-            yield pa.RecordBatch.from_arrays([pa.array(place + start), *(pa.array(row[place]) for row in some)], ["place", *names])
-
-    partial = documents.select("text", "part", "target").mapInArrow(run, ", ".join(f"{n} long" for n in ["place", *names]))
-    table = partial.groupBy("place").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
-    out = np.zeros((parts + 1, 1 << BITS), np.float32)
-    if table.num_rows:
-        place, *rows = (np.asarray(c.combine_chunks()) for c in table.columns)
-        out[:, place] = rows
-    return out
-
-
-def _own(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """How often each word's place occurs in its own document."""
-    _, which, count = np.unique(doc << BITS | place, return_inverse=True, return_counts=True)
+def _grams_of_block(table: pa.Table) -> pa.Table:
+    row, word = word_hashes(table.to_batches())
+    pair, follows = pair_hashes(row, word)
+    target = _flags(table)[row]
+    found = _counted(np.concatenate([word, pair[follows]]), np.concatenate([target, target[follows]]))
+    return pa.table({"block": np.full(len(found["gram"]), table.column("block")[0].as_py(), np.int64), **found})
+
+
+def _sides(parts: int) -> list[Column]:
+    """Occurrences in each part of the corpus, and last in the target text."""
+    return [F.sum(F.when(F.col("part") == k, F.col("n")).otherwise(0)) for k in range(parts)] + [F.sum("t")]
+
+
+def _own(row: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """How often each word's n-gram occurs in its own document."""
+    _, which, count = np.unique(row * size + at, return_inverse=True, return_counts=True)
     return count[which]
 
 
@@ -90,41 +101,58 @@ def loss_differences(documents: DataFrame, target: DataFrame) -> DataFrame:
     does every document if no target has words.
     """
     target = listed(target.select("doc_id").distinct().withColumn("target", F.lit(True)))
-    parts = min(max(round(documents.count() / max(target.count(), 1)), 1), PARTS)
-    part = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(parts)).cast("int")
-    marked = documents.select("doc_id", "text", part.alias("part")).join(target, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    single = corpus_counts(marked, parts)
-    known = single[parts] >= LEAST_COUNT
-    pairs = corpus_counts(marked, parts, known)
-    single[:, 0] = np.where(known, 0, single).sum(axis=1, dtype=np.float64)
-    sizes = np.where(known, single, 0).sum(axis=1, dtype=np.float64) + single[:, 0]
-    vocabulary = int(known.sum()) + 1
-    sent = documents.sparkSession.sparkContext.broadcast((known, single, pairs))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, single, pairs = sent.value
-        for batch, texts in chunks(batches):
-            doc, word = word_places(texts)
-            word = np.where(known[word], word, 0)
-            pair = pair_places(doc, word)
-            length = np.bincount(doc, minlength=len(texts))
-            own_word, own_pair = _own(doc, word), _own(doc, pair)
-            at, target = (batch.column(n).to_numpy(zero_copy_only=False)[doc] for n in ("part", "target"))
-            first = np.concatenate([[True], doc[1:] != doc[:-1]])[: len(doc)]
-            losses = []
-            for row in range(parts + 1):
-                inside = target.astype(bool) if row == parts else at == row
-                scale = min(sizes[parts] / max(sizes[row], 1), 1)
-                alone = (single[row][word] - own_word * inside) * scale
-                both = (pairs[row][pair] - own_pair * inside) * scale
-                # Nothing counts how many documents begin; their first words are scored as single ones.
-                before = np.where(first, 0, np.concatenate([[0.0], alone[:-1]])[: len(doc)])
-                both = np.where(first, 0, np.minimum(both, before))
-                share = (alone + 0.5) / ((sizes[row] - length[doc] * inside) * scale + 0.5 * vocabulary)
-                bits = -np.log2((both + BACKOFF * share) / (before + BACKOFF))
-                losses.append(np.bincount(doc, bits, len(texts)) / np.maximum(length, 1) if sizes[parts] else np.zeros(len(texts)))
-            corpus = np.mean(losses[:parts], axis=0)
-            columns = [batch.column("doc_id"), pa.array(length), pa.array(losses[parts]), pa.array(corpus), pa.array(corpus - losses[parts])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    return marked.mapInArrow(run, "doc_id long, n_words long, target_loss double, corpus_loss double, score double")
+    rows, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    parts = min(max(round(rows / max(target.count(), 1)), 1), PARTS)
+    blocks = parts * (1 + (size or 0) // (parts * BLOCK_BYTES))
+    block = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(blocks))
+    # All documents of a block are in one part of the corpus.
+    marked = documents.select("doc_id", "text", block.alias("block")).join(target, "doc_id", "left").select("doc_id", "text", "block", F.coalesce("target", F.lit(False)).alias("target"))
+    part = (F.col("block") % parts).cast("int").alias("part")
+    names = [f"n{k}" for k in range(parts + 1)]
+
+    vocabulary = marked.select("text", "target", part).mapInArrow(_words_of_batches, "part int, gram long, n long, t long")
+    vocabulary = vocabulary.groupBy("gram").agg(*(c.alias(n) for c, n in zip(_sides(parts), names)))
+    known = F.col(names[-1]) >= LEAST_COUNT
+    totals = vocabulary.agg(F.count_if(known), *(F.sum(n) for n in names), *(F.sum(F.when(~known, F.col(n))) for n in names)).first()
+    n_known, sizes, unknown = totals[0], [x or 0 for x in totals[1 : parts + 2]], [x or 0 for x in totals[parts + 2 :]]
+
+    grams = marked.groupBy("block").applyInArrow(_grams_of_block, "block long, gram long, n long, t long")
+    everywhere = Window.partitionBy("gram")
+    counts = grams.select("block", "gram", "n", "t", part).select("block", "gram", *(c.over(everywhere).cast("float").alias(n) for c, n in zip(_sides(parts), names)))
+    # A pair that occurs once is only in the document that it would score, whose words do not count.
+    is_pair = F.col("gram").bitwiseAND(1) == 1
+    counts = counts.where(F.when(is_pair, sum(F.col(n) for n in names[:-1]) > 1).otherwise(known))
+
+    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        order = np.argsort(counts.column("gram").to_numpy())
+        gram = counts.column("gram").to_numpy()[order]
+        last = len(gram)
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(gram, wanted)
+            return np.where(np.append(gram, 0)[at] == wanted, at, last) if last else np.zeros(len(wanted), np.int64)
+
+        row, word = word_hashes(table.to_batches())
+        pair, follows = pair_hashes(row, word)
+        word, pair = places(word), places(pair)
+        # Pairs are counted between words of the vocabulary; other words are scored as single ones.
+        follows &= (word < last) & (np.roll(word, 1) < last)
+        length = np.bincount(row, minlength=len(table))
+        own_word, own_pair = _own(row, word, last + 1), _own(row, pair, last + 1)
+        in_target, in_part = _flags(table)[row], table.column("block")[0].as_py() % parts
+        losses = []
+        for side, name in enumerate(names):
+            count = counts.column(name).to_numpy()[order].astype(np.float64)
+            inside = in_target if side == parts else side == in_part
+            scale = min(sizes[parts] / max(sizes[side], 1), 1)
+            alone = (np.append(count, unknown[side])[word] - own_word * inside) * scale
+            both = np.maximum(np.append(count, 0)[pair] - own_pair * inside, 0) * scale
+            before = np.where(follows, np.roll(alone, 1), 0)
+            both = np.where(follows, np.minimum(both, before), 0)
+            share = (alone + 0.5) / ((sizes[side] - length[row] * inside) * scale + 0.5 * (n_known + 1))
+            bits = -np.log2((both + BACKOFF * share) / (before + BACKOFF))
+            losses.append(np.bincount(row, bits, len(table)) / np.maximum(length, 1) if sizes[parts] else np.zeros(len(table)))
+        corpus = np.mean(losses[:parts], axis=0)
+        return pa.table({"doc_id": table.column("doc_id"), "n_words": length, "target_loss": losses[parts], "corpus_loss": corpus, "score": corpus - losses[parts]})
+
+    return marked.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, target_loss double, corpus_loss double, score double")
