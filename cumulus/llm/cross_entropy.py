@@ -9,8 +9,9 @@ document's own words are taken out before it is scored, or it would recognise
 itself.
 
 The models grow with the corpus and are never in one place. Documents are scored
-in blocks of bounded size: each block lists its n-grams once, the lists are
-summed up by n-gram, and every block gets back the counts of its own n-grams.
+in blocks of bounded size: each block lists its n-grams once, sorted by hash and
+cut into ranges; each range is summed up over all blocks, and every block gets
+back the counts of its own n-grams.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.keys import listed
 from cumulus.llm.text import SPACED, chunks, mix, words
 
 #: Text scored together, in bytes; a longer document has a block of its own size.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Weight of the shorter n-gram, in occurrences.
 BACKOFF = 2.0
 #: Occurrences in the target text that make a word part of the vocabulary.
@@ -73,12 +74,22 @@ def _words_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_pydict({"part": np.full(len(found["gram"]), k, np.int32), **found})
 
 
-def _grams_of_block(table: pa.Table) -> pa.Table:
-    row, word = word_hashes(table.to_batches())
-    pair, follows = pair_hashes(row, word)
-    target = _flags(table)[row]
-    found = _counted(np.concatenate([word, pair[follows]]), np.concatenate([target, target[follows]]))
-    return pa.table({"block": np.full(len(found["gram"]), table.column("block")[0].as_py(), np.int64), **found})
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes; most counts are 0 or 1."""
+    return pa.compress(np.ascontiguousarray(numbers).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, rows: int, columns: int, kind: type) -> np.ndarray:
+    size = rows * columns * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind).reshape(rows, columns)
+
+
+GRAMS = "range long, block long, grams binary, counts binary"
+
+
+def _rows(found: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.table([pa.array([row[i] for row in found], t) for i, t in enumerate(types)], ["range", "block", "grams", "counts"])
 
 
 def _sides(parts: int) -> list[Column]:
@@ -116,17 +127,42 @@ def loss_differences(documents: DataFrame, target: DataFrame) -> DataFrame:
     totals = vocabulary.agg(F.count_if(known), *(F.sum(n) for n in names), *(F.sum(F.when(~known, F.col(n))) for n in names)).first()
     n_known, sizes, unknown = totals[0], [x or 0 for x in totals[1 : parts + 2]], [x or 0 for x in totals[parts + 2 :]]
 
-    grams = marked.groupBy("block").applyInArrow(_grams_of_block, "block long, gram long, n long, t long")
-    everywhere = Window.partitionBy("gram")
-    counts = grams.select("block", "gram", "n", "t", part).select("block", "gram", *(c.over(everywhere).cast("float").alias(n) for c, n in zip(_sides(parts), names)))
-    # A pair that occurs once is only in the document that it would score, whose words do not count.
-    is_pair = F.col("gram").bitwiseAND(1) == 1
-    counts = counts.where(F.when(is_pair, sum(F.col(n) for n in names[:-1]) > 1).otherwise(known))
+    def grams_of_block(table: pa.Table) -> pa.Table:
+        """N-grams of a block with their occurrences, in all its text and in target text."""
+        row, word = word_hashes(table.to_batches())
+        pair, follows = pair_hashes(row, word)
+        target, block = _flags(table)[row], table.column("block")[0].as_py()
+        found = _counted(np.concatenate([word, pair[follows]]), np.concatenate([target, target[follows]]))
+        gram, count = found["gram"], np.stack([found["n"], found["t"]]).astype(np.int32)
+        # As many ranges as blocks, so that a range is about as large as a block.
+        which = ((gram >> 32) + (1 << 31)) * blocks >> 32
+        cuts = np.flatnonzero(np.diff(which, prepend=-1, append=blocks))
+        return _rows([(int(which[a]), block, gram[a:b].tobytes(), _packed(count[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])])
+
+    def summed_up(table: pa.Table) -> pa.Table:
+        """Occurrences in each part of the corpus, and last in the target text, for every block of a range."""
+        listed = [np.frombuffer(g, np.int64) for g in table.column("grams").to_pylist()]
+        gram, at = np.unique(np.concatenate(listed), return_inverse=True)
+        where = np.split(at, np.cumsum([len(g) for g in listed])[:-1])
+        total = np.zeros((parts + 1, len(gram)))
+        block = table.column("block").to_pylist()
+        for k, own, data in zip(block, where, table.column("counts").to_pylist()):
+            n, t = _unpacked(data, 2, len(own), np.int32)
+            total[k % parts, own] += n
+            total[parts, own] += t
+        # A pair that occurs once is only in the document that it would score, whose words do not count.
+        useful = np.where(gram & 1, total[:parts].sum(axis=0) > 1, total[parts] >= LEAST_COUNT)
+        kept = [own[useful[own]] for own in where]
+        return _rows([(0, k, gram[own].tobytes(), _packed(total[:, own].astype(np.float32))) for k, own in zip(block, kept)])
+
+    counts = marked.groupBy("block").applyInArrow(grams_of_block, GRAMS).groupBy("range").applyInArrow(summed_up, GRAMS)
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        order = np.argsort(counts.column("gram").to_numpy())
-        gram = counts.column("gram").to_numpy()[order]
-        last = len(gram)
+        listed = [np.zeros(0, np.int64), *(np.frombuffer(g, np.int64) for g in counts.column("grams").to_pylist())]
+        found = [_unpacked(c, parts + 1, len(g), np.float32) for g, c in zip(listed[1:], counts.column("counts").to_pylist())]
+        gram, count = np.concatenate(listed), np.concatenate([np.zeros((parts + 1, 0), np.float32), *found], axis=1)
+        order = np.argsort(gram)
+        gram, count, last = gram[order], count[:, order], len(gram)
 
         def places(wanted: np.ndarray) -> np.ndarray:
             at = np.searchsorted(gram, wanted)
@@ -141,12 +177,11 @@ def loss_differences(documents: DataFrame, target: DataFrame) -> DataFrame:
         own_word, own_pair = _own(row, word, last + 1), _own(row, pair, last + 1)
         in_target, in_part = _flags(table)[row], table.column("block")[0].as_py() % parts
         losses = []
-        for side, name in enumerate(names):
-            count = counts.column(name).to_numpy()[order].astype(np.float64)
+        for side in range(parts + 1):
             inside = in_target if side == parts else side == in_part
             scale = min(sizes[parts] / max(sizes[side], 1), 1)
-            alone = (np.append(count, unknown[side])[word] - own_word * inside) * scale
-            both = np.maximum(np.append(count, 0)[pair] - own_pair * inside, 0) * scale
+            alone = (np.append(count[side], unknown[side])[word] - own_word * inside) * scale
+            both = np.maximum(np.append(count[side], 0)[pair] - own_pair * inside, 0) * scale
             before = np.where(follows, np.roll(alone, 1), 0)
             both = np.where(follows, np.minimum(both, before), 0)
             share = (alone + 0.5) / ((sizes[side] - length[row] * inside) * scale + 0.5 * (n_known + 1))

@@ -45,6 +45,17 @@ def test_language_models(corpus):
     assert len(rows) == 1502 and min(good) > max(low) and rows[5000].score == rows[5001].n_words == 0
 
 
+def test_language_models_do_not_depend_on_blocks(corpus, monkeypatch):
+    documents, target = corpus[0].where("doc_id >= 1000 OR doc_id < 500"), corpus[1].where("quality = 1 AND toxic = 0 AND doc_id < 300")
+    whole = sorted(map(tuple, cross_entropy.loss_differences(documents, target).collect()))
+    monkeypatch.setattr(cross_entropy, "BLOCK_BYTES", 20_000)
+    cut = sorted(map(tuple, cross_entropy.loss_differences(documents, target).collect()))
+    assert len(whole) == len(cut) and all(a == pytest.approx(b) for a, b in zip(whole, cut))
+    nothing = cross_entropy.loss_differences(corpus[0].where("doc_id >= 5000"), target).collect()
+    assert sorted(map(tuple, nothing)) == [(5000, 0, 0, 0, 0), (5001, 0, 0, 0, 0)]
+    assert cross_entropy.loss_differences(corpus[0].where("false"), target).count() == 0
+
+
 def test_main_text():
     page = '<head><title>x</title></head><nav><a>Home</a></nav><article><h1>On &amp; off</h1><p>One,\n two.<br>Three<p>Four.</p><div class="comments"><p>No.</p></div><script>"<p>"</script></article><footer>f</footer>'
     assert main_text(page) == "On & off\nOne, two. Three\nFour."
