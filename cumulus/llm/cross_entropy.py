@@ -11,7 +11,7 @@ itself.
 The models grow with the corpus and are never in one place. Documents are scored
 in blocks of bounded size: each block lists its n-grams once, sorted by hash and
 cut into ranges; each range is summed up over all blocks, and every block gets
-back the counts of its own n-grams.
+back the counts of its own n-grams, in the order in which it listed them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from cumulus.llm.keys import listed
 from cumulus.llm.text import SPACED, chunks, mix, words
 
 #: Text scored together, in bytes; a longer document has a block of its own size.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
+#: Bits of an n-gram's hash.
+HASH_BITS = 48
 #: Weight of the shorter n-gram, in occurrences.
 BACKOFF = 2.0
 #: Occurrences in the target text that make a word part of the vocabulary.
@@ -42,7 +44,7 @@ def word_hashes(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarr
     for _, texts in chunks(batches):
         found = words(texts, SPACED)
         rows.append(found.doc() + before)
-        hashes.append(found.hash & ~np.uint64(1))
+        hashes.append(found.hash >> np.uint64(64 - HASH_BITS) & ~np.uint64(1))
         before += len(texts)
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
@@ -52,7 +54,17 @@ def pair_hashes(row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarr
     follows = np.zeros(len(row), bool)
     follows[1:] = row[1:] == row[:-1]
     pair = mix(np.roll(word, 1).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.view(np.uint64))
-    return (pair | np.uint64(1)).view(np.int64), follows
+    return (pair >> np.uint64(64 - HASH_BITS) | np.uint64(1)).view(np.int64), follows
+
+
+def _listed(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams of some documents in order; row and place of every word; place of its pair, and whether it has one."""
+    row, word = word_hashes(batches)
+    pair, follows = pair_hashes(row, word)
+    gram, at = np.unique(np.concatenate([word, pair[follows]]), return_inverse=True)
+    pair_at = np.zeros(len(word), np.int64)
+    pair_at[follows] = at[len(word) :]
+    return gram, row, at[: len(word)], pair_at, follows
 
 
 def _counted(gram: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
@@ -75,21 +87,15 @@ def _words_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers as compressed bytes; most counts are 0 or 1."""
-    return pa.compress(np.ascontiguousarray(numbers).tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes, rows: int, columns: int, kind: type) -> np.ndarray:
-    size = rows * columns * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind).reshape(rows, columns)
-
-
-GRAMS = "range long, block long, grams binary, counts binary"
+    """Numbers as compressed bytes, all first bytes before all second ones: the higher ones are mostly 0."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _rows(found: list[tuple[int, int, bytes, bytes]]) -> pa.Table:
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.table([pa.array([row[i] for row in found], t) for i, t in enumerate(types)], ["range", "block", "grams", "counts"])
+def _unpacked(data: bytes, count: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd", asbytes=True), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _sides(parts: int) -> list[Column]:
@@ -129,50 +135,48 @@ def loss_differences(documents: DataFrame, target: DataFrame) -> DataFrame:
 
     def grams_of_block(table: pa.Table) -> pa.Table:
         """N-grams of a block with their occurrences, in all its text and in target text."""
-        row, word = word_hashes(table.to_batches())
-        pair, follows = pair_hashes(row, word)
-        target, block = _flags(table)[row], table.column("block")[0].as_py()
-        found = _counted(np.concatenate([word, pair[follows]]), np.concatenate([target, target[follows]]))
-        gram, count = found["gram"], np.stack([found["n"], found["t"]]).astype(np.int32)
+        gram, row, word, pair, follows = _listed(table.to_batches())
+        at, target = np.concatenate([word, pair[follows]]), _flags(table)[row]
+        count = np.stack([np.bincount(at, minlength=len(gram)), np.bincount(at, np.concatenate([target, target[follows]]), len(gram))]).astype(np.int32)
         # As many ranges as blocks, so that a range is about as large as a block.
-        which = ((gram >> 32) + (1 << 31)) * blocks >> 32
+        which = (gram >> HASH_BITS - 32) * blocks >> 32
         cuts = np.flatnonzero(np.diff(which, prepend=-1, append=blocks))
-        return _rows([(int(which[a]), block, gram[a:b].tobytes(), _packed(count[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])])
+        pieces = list(zip(cuts[:-1], cuts[1:]))
+        return pa.table({
+            "range": pa.array(which[cuts[:-1]], pa.int64()),
+            "block": pa.array([table.column("block")[0].as_py()] * len(pieces), pa.int64()),
+            "size": pa.array(np.diff(cuts), pa.int64()),
+            "steps": pa.array([_packed(np.diff(gram[a:b], prepend=0)) for a, b in pieces], pa.binary()),
+            "counts": pa.array([_packed(count[:, a:b]) for a, b in pieces], pa.binary()),
+        })
 
     def summed_up(table: pa.Table) -> pa.Table:
         """Occurrences in each part of the corpus, and last in the target text, for every block of a range."""
-        listed = [np.frombuffer(g, np.int64) for g in table.column("grams").to_pylist()]
-        gram, at = np.unique(np.concatenate(listed), return_inverse=True)
-        where = np.split(at, np.cumsum([len(g) for g in listed])[:-1])
-        total = np.zeros((parts + 1, len(gram)))
-        block = table.column("block").to_pylist()
-        for k, own, data in zip(block, where, table.column("counts").to_pylist()):
-            n, t = _unpacked(data, 2, len(own), np.int32)
+        block, size = table.column("block").to_pylist(), table.column("size").to_pylist()
+        grams = [np.cumsum(_unpacked(steps, n, np.int64)) for steps, n in zip(table.column("steps").to_pylist(), size)]
+        gram, at = np.unique(np.concatenate(grams), return_inverse=True)
+        places = np.split(at, np.cumsum(size)[:-1])
+        total = np.zeros((parts + 1, len(gram)), np.float32)
+        for k, own, data in zip(block, places, table.column("counts").to_pylist()):
+            n, t = _unpacked(data, 2 * len(own), np.int32).reshape(2, -1)
             total[k % parts, own] += n
             total[parts, own] += t
         # A pair that occurs once is only in the document that it would score, whose words do not count.
-        useful = np.where(gram & 1, total[:parts].sum(axis=0) > 1, total[parts] >= LEAST_COUNT)
-        kept = [own[useful[own]] for own in where]
-        return _rows([(0, k, gram[own].tobytes(), _packed(total[:, own].astype(np.float32))) for k, own in zip(block, kept)])
+        total[:, (gram & 1 == 1) & (total[:parts].sum(axis=0) <= 1)] = 0
+        return pa.table({"range": table.column("range"), "block": table.column("block"), "size": table.column("size"), "counts": pa.array([_packed(total[:, own]) for own in places], pa.binary())})
 
-    counts = marked.groupBy("block").applyInArrow(grams_of_block, GRAMS).groupBy("range").applyInArrow(summed_up, GRAMS)
+    lists = marked.groupBy("block").applyInArrow(grams_of_block, "range long, block long, size long, steps binary, counts binary")
+    counts = lists.groupBy("range").applyInArrow(summed_up, "range long, block long, size long, counts binary")
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        listed = [np.zeros(0, np.int64), *(np.frombuffer(g, np.int64) for g in counts.column("grams").to_pylist())]
-        found = [_unpacked(c, parts + 1, len(g), np.float32) for g, c in zip(listed[1:], counts.column("counts").to_pylist())]
-        gram, count = np.concatenate(listed), np.concatenate([np.zeros((parts + 1, 0), np.float32), *found], axis=1)
-        order = np.argsort(gram)
-        gram, count, last = gram[order], count[:, order], len(gram)
-
-        def places(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(gram, wanted)
-            return np.where(np.append(gram, 0)[at] == wanted, at, last) if last else np.zeros(len(wanted), np.int64)
-
-        row, word = word_hashes(table.to_batches())
-        pair, follows = pair_hashes(row, word)
-        word, pair = places(word), places(pair)
+        gram, row, word, pair, follows = _listed(table.to_batches())
+        answers = sorted(zip(*(counts.column(n).to_pylist() for n in ("range", "size", "counts"))))
+        count = np.concatenate([np.zeros((parts + 1, 0), np.float32), *(_unpacked(c, (parts + 1) * n, np.float32).reshape(parts + 1, n) for _, n, c in answers)], axis=1)
         # Pairs are counted between words of the vocabulary; other words are scored as single ones.
+        last = len(gram)
+        word = np.where(count[parts][word] >= LEAST_COUNT, word, last)
         follows &= (word < last) & (np.roll(word, 1) < last)
+        pair = np.where(follows, pair, last)
         length = np.bincount(row, minlength=len(table))
         own_word, own_pair = _own(row, word, last + 1), _own(row, pair, last + 1)
         in_target, in_part = _flags(table)[row], table.column("block")[0].as_py() % parts
