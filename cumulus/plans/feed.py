@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.sources.feed import LOCATION_DAY, feed_location
+from cumulus.sources.feed import LOCATION_DAY, current_report, feed_location
 
 
 def feed_daily_changes(state: DataFrame) -> DataFrame:
@@ -119,3 +119,34 @@ def feed_completeness_by_delay(feed: DataFrame) -> DataFrame:
     return known.withColumn("__final", final).select(
         "country", "report_date", "delay_days", *measures,
         F.when(F.col("__final") != 0, 100.0 * F.col("confirmed") / F.col("__final")).alias("pct_confirmed"))
+
+
+COUNTS = ("confirmed", "deaths", "recovered")
+
+
+def checked_reports(feed: DataFrame) -> DataFrame:
+    """Distinct reports with ``reasons``, the checks that each one fails (empty if none).
+
+    * ``negative_count``: a count is below zero;
+    * ``below_previous_day``: a count is below that of the location's preceding
+      report day, as its current report gives it, whether that one passes or not;
+    * ``dated_after_update``: the report day begins after the report was issued.
+
+    A NULL on either side of a comparison fails no check.
+    """
+    reports = feed_location(feed).dropDuplicates(["report_id"])
+    # One row per location and day, so the window holds as many rows as there are days.
+    days = reports.groupBy(*LOCATION_DAY).agg(current_report(*COUNTS).alias("current"))
+    by_day = Window.partitionBy("country", "subregion").orderBy("report_date")
+    previous = days.select(*LOCATION_DAY, F.lag("current").over(by_day).alias("previous"))
+
+    def any_of(conditions: list[Column]) -> Column:
+        return F.greatest(*(F.coalesce(c, F.lit(False)) for c in conditions))
+
+    checks = {
+        "negative_count": any_of([F.col(c) < 0 for c in COUNTS]),
+        "below_previous_day": any_of([F.col(c) < F.col(f"previous.{c}") for c in COUNTS]),
+        "dated_after_update": F.col("report_date").cast("timestamp_ntz") > F.col("last_update"),
+    }
+    reasons = F.array_compact(F.array(*(F.when(failed, F.lit(name)) for name, failed in checks.items())))
+    return reports.join(previous, list(LOCATION_DAY)).withColumn("reasons", reasons).drop("previous")

@@ -30,6 +30,7 @@ from cumulus.session import run_folder
 from cumulus.sources.feed import read_feed
 from cumulus.sources.tables import (
     FEED_TABLE,
+    INCOMING_TABLE,
     STATUS_TABLE,
     WIDE_TABLES,
     read_table,
@@ -387,3 +388,19 @@ def feed_vs_panel_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def feed_completeness_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each country's counts of a day were after each delay."""
     return feed.feed_completeness_by_delay(_feed(spark, folder))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen incoming reports: one row per report that fails a check and reason.
+
+    All reports are checked and written once, below a new run folder: those
+    that pass as the clean feed (``outcome=clean``), the others with their reasons.
+    """
+    target = run_folder(spark, "incoming-reports")
+    incoming = read_feed(spark, table_path(folder, INCOMING_TABLE))
+    checked = feed.checked_reports(incoming).withColumn(
+        "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean"))
+    checked.write.partitionBy("outcome").parquet(target)
+    return spark.read.schema(checked.schema).parquet(target).where("outcome = 'quarantine'").select(
+        "report_id", "country", "subregion", "report_date", "last_update",
+        F.explode("reasons").alias("reason"))

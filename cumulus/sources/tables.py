@@ -21,6 +21,7 @@ WIDE_TABLES = {
     "recovered": "recovered_wide",
 }
 FEED_TABLE = "case_reports"
+INCOMING_TABLE = "incoming_reports"
 STATUS_TABLE = "status_map"
 
 

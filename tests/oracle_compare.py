@@ -12,7 +12,7 @@ import duckdb
 
 from cumulus.plans.oracle import SHARED_NAMES, shared_definitions
 
-TABLES = ("confirmed_wide", "deaths_wide", "recovered_wide", "case_reports", "status_map")
+TABLES = ("confirmed_wide", "deaths_wide", "recovered_wide", "case_reports", "incoming_reports", "status_map")
 
 
 _CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
