@@ -1,8 +1,8 @@
 """Scores documents by how much better a model of chosen text predicts them than a model of all text.
 
 Bigram models count the same n-grams over the target documents and over the
-whole corpus. They share one vocabulary, the words that the target text uses
-often enough; all others count as one unknown word. A model gains by the size of
+whole corpus. They share one vocabulary, the words that the target text uses;
+all others count as one unknown word. A model gains by the size of
 its text alone, so the corpus is split into random parts about as large as the
 target text, each with a model of its own, and their losses are averaged. A
 document's own words are taken out before it is scored, or it would recognise
@@ -33,7 +33,7 @@ HASH_BITS = 48
 #: Weight of the shorter n-gram, in occurrences.
 BACKOFF = 2.0
 #: Occurrences in the target text that make a word part of the vocabulary.
-LEAST_COUNT = 10
+LEAST_COUNT = 1
 #: Parts of the corpus, at most; beyond that, their counts are scaled to the target text.
 PARTS = 8
 
