@@ -1,7 +1,7 @@
 """Removes repeated passages: texts are cut where their own content says so, and equal chunks kept once.
 
 A gear rolling hash over the last 16 bytes picks the cuts, only between words.
-A cut depends on nearby bytes alone, so text inserted before a passage moves
+A cut depends on nearby bytes of its document alone, so text inserted before a passage moves
 its chunks but does not change them. The first copy of a chunk (smallest
 doc_id, then position) stays; later copies go where they form a run of at
 least `min_bytes`, so that a chance repetition of a phrase or a license line
@@ -44,6 +44,8 @@ def cuts(texts: Texts) -> np.ndarray:
     gap = (texts.data == 0x20) | (texts.data == 0x0A)
     # The top bits of the low half depend on all 16 bytes.
     marked = np.flatnonzero(gap & ((gear_hash(texts.data) >> np.uint32(12) & np.uint32(CUT_ONE_IN - 1)) == 0)) + 1
+    # The hash of a document's first cuts would cover the end of the document before it.
+    marked = marked[marked - texts.offsets[np.searchsorted(texts.offsets, marked, "right") - 1] >= LEAST_BYTES]
     marked = marked[np.diff(marked, prepend=-LEAST_BYTES) >= LEAST_BYTES]
     starts = np.union1d(marked, texts.offsets[:-1])
     return starts[starts < len(texts.data)]

@@ -84,6 +84,21 @@ def test_repeated_passages_go_once(documents, texts):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) and r["count"] == k for k, r in rows.items())
 
 
+def made_up_words(random, count, letters="abcdefghij"):
+    return " ".join("".join(random.choice(list(letters), random.integers(2, 10))) for _ in range(count))
+
+
+def test_whole_copies_go_wherever_they_stand(spark):
+    """Made-up texts and their copies, each behind another document than the first time."""
+    random = np.random.default_rng(8)
+    texts = [made_up_words(random, 60) for _ in range(60)]
+    others = [made_up_words(random, 20) for _ in range(60)]
+    rows = texts + [t for pair in zip(others, texts[::-1]) for t in pair]
+    documents = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    got = [r.text for r in sorted(chunk_dedup.without_repeats(documents).collect())]
+    assert got[:60] == texts and got[60::2] == others and set(got[61::2]) == {""}
+
+
 def test_fingerprints(documents, texts):
     rows = {r.doc_id: r for r in fingerprint.fingerprints(documents).collect()}
     plain = [t or "" for t in texts]
