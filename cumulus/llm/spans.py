@@ -1,4 +1,4 @@
-"""Byte spans of documents: joining them to the texts and cutting them out."""
+"""Byte spans of documents: joining them to the texts and taking them out."""
 
 from __future__ import annotations
 
@@ -56,31 +56,4 @@ def replaced(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
 
-def cut(documents: DataFrame, spans: DataFrame, chosen: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] = merged) -> DataFrame:
-    """Documents with the spans removed from `text` and `n_chars` counted anew, if there is one.
-
-    `chosen` turns a document's spans into the disjoint runs to remove. A NULL
-    text stays NULL; all other columns stay as they are.
-    """
-    joined = with_spans(documents, spans)
-    schema = documents.schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = span_arrays(batch.column("spans"))
-            texts = batch.column("text").to_pylist()
-            for i, text in enumerate(texts):
-                start, end = found(i)
-                if len(start):
-                    texts[i] = without(text.encode(), *chosen(start, end)).decode()
-            batch = batch.select(schema.names)
-            new = {"text": pa.array(texts, pa.large_string())}
-            if "n_chars" in schema.names:
-                counts = pa.array([None if t is None else len(t) for t in texts], pa.int64())
-                new["n_chars"] = counts
-            yield replaced(batch, new)
-
-    return joined.select(*schema.names, "spans").mapInArrow(run, schema)
-
-
 SPAN = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])

@@ -99,6 +99,23 @@ def test_whole_copies_go_wherever_they_stand(spark):
     assert got[:60] == texts and got[60::2] == others and set(got[61::2]) == {""}
 
 
+def test_repeated_passages_go_to_their_last_word(spark):
+    """Made-up passages of 51 words, or 120 signs without spaces, each in two different texts; and a short text twice."""
+    random = np.random.default_rng(9)
+    signs = lambda first, count: "".join(chr(first + k) for k in random.integers(0, 900, count))
+    rows, want = [], []
+    for i in range(300):
+        passage = made_up_words(random, 51) if i % 3 else signs(0x4E00, 120)
+        around = [made_up_words(random, 25, letters) if i % 3 else signs(first, 60) for letters, first in (("klmno", 0x5500), ("klmno", 0x5500), ("pqrst", 0x6500), ("pqrst", 0x6500))]
+        gap = " " if i % 3 else ""
+        rows += [(i, gap.join([around[0], passage, around[1]])), (1000 + i, gap.join([around[2], passage, around[3]]))]
+        want.append(gap.join(around[2:]))
+    rows += [(2000, "Short text."), (2001, "Short text."), (2002, "Another. Short text.")]
+    got = {r.doc_id: r.text for r in chunk_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == text for i, text in rows if i < 1000 or i in (2000, 2002)) and got[2001] == ""
+    assert [got[1000 + i] for i in range(300)] == want
+
+
 def test_fingerprints(documents, texts):
     rows = {r.doc_id: r for r in fingerprint.fingerprints(documents).collect()}
     plain = [t or "" for t in texts]
