@@ -3,7 +3,9 @@
 Every text node has a path of tags from the root. Nodes are summed by the path
 of the element that contains them as a section, as text length and punctuation
 per node. Both ratios are smoothed with those of the enclosing section and
-fused; sections far below the best one are no content. Regions that HTML or
+fused; the best section leads to the article, which is kept as a whole, short
+texts included, but for boxes of links. Elsewhere, sections far below the best
+one are no content. Regions that HTML or
 their class names as something else (menus, notices, adverts, forms, comments)
 are never counted.
 """
@@ -29,7 +31,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 #: Words in a class, id or role that mark a region as something else than the article.
 OTHER = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
-#: Sections below this share of the best fused ratio are no content.
+#: Outside the article, sections below this share of the best fused ratio are no content.
 LEAST_SHARE = 0.02
 
 
@@ -42,9 +44,9 @@ def _is_other(name: str, attributes: str, stack: list[str]) -> bool:
     return bool(words & OTHER)
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Text blocks in page order: section path, text, and how many of its characters are links."""
-    out: list[tuple[tuple[str, ...], str, int]] = []
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
+    """Text blocks in page order: section path, text, how many of its characters are links, and whether it is a headline."""
+    out: list[tuple[tuple[str, ...], str, int, bool]] = []
     stack: list[str] = []
     hidden = 0  # depth of the stack where a region of no interest begins; 0 outside
     parts: list[str] = []
@@ -55,7 +57,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             last = max((i for i, tag in enumerate(stack) if tag in SECTION), default=-1)
-            out.append((tuple(stack[: last + 1]), text, linked))
+            out.append((tuple(stack[: last + 1]), text, linked, "h1" in stack))
         parts, linked = [], 0
 
     while True:
@@ -99,12 +101,13 @@ def main_text(page: str | None) -> str:
     inner = [b for b in found if "article" in b[0] or "main" in b[0]]
     found = inner or found
     sums: dict[tuple[str, ...], list[float]] = {}
-    for path, text, linked in found:
-        total = sums.setdefault(path, [0, 0, 0])
+    for path, text, linked, _ in found:
+        total = sums.setdefault(path, [0, 0, 0, 0])
         total[0] += max(len(text) - linked, 0)
         total[1] += len(PUNCTUATION.findall(text)) * (linked < len(text))
         total[2] += 1
-    ratio = {path: (length / n, marks / n) for path, (length, marks, n) in sums.items()}
+        total[3] += linked
+    ratio = {path: (length / n, marks / n) for path, (length, marks, n, _) in sums.items()}
 
     def fused(path: tuple[str, ...]) -> float:
         around = next((ratio[path[:k]] for k in range(len(path) - 1, 0, -1) if path[:k] in ratio), ratio[path])
@@ -112,8 +115,16 @@ def main_text(page: str | None) -> str:
         return length * (1 + marks)
 
     score = {path: fused(path) for path in ratio}
-    least = LEAST_SHARE * max(score.values(), default=0)
-    return "\n".join(text for path, text, _ in found if score[path] >= least)
+    best = max(score, key=score.get, default=())
+    root = next((tag for tag in ("article", "main") if tag in best), None)
+
+    def is_content(path: tuple[str, ...]) -> bool:
+        if path != best and sums[path][3] > sums[path][0]:
+            return False
+        inside = root in path if root else path[: len(best)] == best
+        return inside or score[path] >= LEAST_SHARE * score[best]
+
+    return "\n".join(text for path, text, _, headline in found if headline or is_content(path))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

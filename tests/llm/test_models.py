@@ -60,3 +60,14 @@ def test_main_text():
     page = '<head><title>x</title></head><nav><a>Home</a></nav><article><h1>On &amp; off</h1><p>One,\n two.<br>Three<p>Four.</p><div class="comments"><p>No.</p></div><script>"<p>"</script></article><footer>f</footer>'
     assert main_text(page) == "On & off\nOne, two. Three\nFour."
     assert main_text(None) == main_text("") == main_text("<p") == ""
+
+
+def test_short_parts_of_an_article_stay():
+    long = "A long sentence, with signs, that goes on for a while. " * 12
+    links = "<div><a href='/1'>One more page</a> <a href='/2'>And another</a></div>"
+    text = f"Headline\nIn short\n{long.strip()}\n{long.strip()}\nfirst\nsecond"
+    inner = f"<div><p>{long}</p><p>{long}</p></div><section><ul><li>first<li>second</ul></section>"
+    for tag in ("article", "main"):
+        page = f"<body><div>Menu</div><{tag}><h1><a href='/'>Headline</a></h1><p>In short</p>{inner}<section><div>{links}</div></section></{tag}></body>"
+        assert main_text(page) == text
+    assert main_text(f"<body><h1>Headline</h1><div><p>{long}</p><section>In short</section></div></body>") == f"Headline\n{long.strip()}\nIn short"
