@@ -7,16 +7,22 @@ targets, not only the whole. The n-th slot of a source takes the n-th block of
 its documents in a fixed shuffled order, from the start again once all are used.
 
 The number of slots is fixed, so the schedule stays small at any corpus size;
-documents join it by the slots that their words fall into.
+documents join it by the slots that their words fall into. A source with a
+target of few slots could miss its turns, so its words are counted out to the
+target and spread evenly over the mix, beside the slots of the others.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Slots of the mix, at most; a source's share is met to about one slot.
 SLOTS = 1 << 18
+#: Sources with a target of fewer slots than this are counted out by words.
+FEW = 64
 #: A source is used this many times over at most.
 REPEATS = 3
 #: Parts of a source whose running totals are taken side by side.
@@ -31,9 +37,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_targets(sized: DataFrame, weights: Column) -> DataFrame:
+def source_targets(sized: DataFrame, weights: Column, least: int = 0) -> DataFrame:
     """Target words of every source: columns source, source_size, target, low, high (its part of [0, 1)).
 
+    Sources with a target below `least` words have no part: low equals high.
+
     The sources share all words by weight. A target stops at REPEATS times the
     source's size, and what is left over is shared by the others by weight. So
     all open sources stand at one multiple of their weights, found by going
@@ -53,18 +61,27 @@ def source_targets(sized: DataFrame, weights: Column) -> DataFrame:
         .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))).over(everything))
     )
     target = F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap")))
-    high = F.sum("target").over(Window.orderBy("place")) / F.greatest(F.sum("target").over(everything), F.lit(1e-300))
+    share = F.when(F.col("target") >= least, F.col("target")).otherwise(0.0)
+    high = F.sum(share).over(Window.orderBy("place")) / F.greatest(F.sum(share).over(everything), F.lit(1e-300))
     return levels.withColumn("target", target).withColumn("high", high).withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("place")), F.lit(0.0))).select("source", "place", "source_size", "target", "low", "high")
 
 
-def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """Source and turn (from 0, per source) of every slot of the mix."""
+def slot_schedule(sources: DataFrame, slots: int, block: int) -> DataFrame:
+    """Slot of every turn (from 0, per source) of `block` words, and `until`, where a source counted out by words ends."""
+    large = sources.where("high > low")
+    used = min(math.ceil((large.agg(F.sum("target")).first()[0] or 0) / block), slots)
     point = (F.col("id") + 1) * F.lit(GOLDEN)
-    points = sources.sparkSession.range(slots).withColumnRenamed("id", "slot").withColumn("id", F.col("slot")).withColumn("point", point - F.floor(point)).withColumn("cell", F.floor(F.col("point") * CELLS))
+    points = sources.sparkSession.range(used).withColumn("point", point - F.floor(point)).withColumn("cell", F.floor(F.col("point") * CELLS))
     reach = F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS)))
-    cells = sources.where("high > low").select("place", "low", "high", F.explode(reach).alias("cell"))
+    cells = large.select("place", "low", "high", F.explode(reach).alias("cell"))
     turns = points.join(cells, "cell").where("point >= low AND point < high")
-    return turns.select("slot", "place", (F.row_number().over(Window.partitionBy("place").orderBy("slot")) - 1).cast("long").alias("turn"))
+    turn = (F.row_number().over(Window.partitionBy("place").orderBy("id")) - 1).cast("long")
+    turns = turns.select(F.floor(F.col("id") * slots / max(used, 1)).alias("slot"), "place", turn.alias("turn"), F.lit(None).cast("long").alias("until"))
+    small = sources.where("high <= low").withColumn("until", F.round("target").cast("long")).where("until > 0").withColumn("turns", F.ceil(F.col("until") / block))
+    small = small.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
+    # Every small source begins at another point of the mix.
+    at = F.col("place") * F.lit(GOLDEN) + F.col("turn") / F.col("turns")
+    return turns.unionByName(small.select(F.floor((at - F.floor(at)) * slots).alias("slot"), "place", "turn", "until"))
 
 
 def _laid_out(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -92,9 +109,9 @@ def mix(documents: DataFrame, weights: Column | None = None) -> tuple[DataFrame,
     weights = F.col("place") % 3 + 1 if weights is None else weights
     sized = documents.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
     total = sized.agg(F.sum("size")).first()[0] or 0
-    sources = source_targets(sized, weights).checkpoint()
     block = max(-(-total // SLOTS), 1)
-    schedule = slot_schedule(sources, -(-total // block))
+    sources = source_targets(sized, weights, FEW * block).checkpoint()
+    schedule = slot_schedule(sources, -(-total // block), block)
     placed = _laid_out(sized, sources).checkpoint()
     # Words of the repeated sequence of the source, one pass after the other.
     begin = F.col("first") + F.col("pass") * F.col("source_size")
@@ -103,8 +120,8 @@ def mix(documents: DataFrame, weights: Column | None = None) -> tuple[DataFrame,
     needed = passes.where(F.col("begin") < F.col("target") + F.lit(64 * block))
     turns = needed.withColumn("turn", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("begin") + F.col("size") - 1) / block))))
     start = F.greatest("begin", F.col("turn") * block)
-    end = F.least(F.col("begin") + F.col("size"), (F.col("turn") + 1) * block)
-    pieces = turns.join(schedule, ["place", "turn"]).select("slot", "doc_id", (start - F.col("begin")).alias("start"), (end - start).alias("words"))
+    end = F.least(F.col("begin") + F.col("size"), (F.col("turn") + 1) * block, "until")
+    pieces = turns.join(schedule, ["place", "turn"]).where(end > start).select("slot", "doc_id", (start - F.col("begin")).alias("start"), (end - start).alias("words"))
     return placed.select("doc_id", "size", "source_size", "target", "place"), pieces
 
 

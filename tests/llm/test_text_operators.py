@@ -141,6 +141,15 @@ def test_mix_meets_targets(spark):
     assert sorted(got) == sorted(mixture.taken_words(docs.repartition(3)).collect())
 
 
+def test_mix_takes_small_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SLOTS", 256)
+    rows = [(100 * i + k, "w " * (10 + i), f"s{i:02}") for i in range(30) for k in range(3)] + [(9000 + k, "w " * 1000, "yz"[k % 2]) for k in range(40)]
+    got = mixture.taken_words(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for i in range(30):
+        own = [r for r in got if r.doc_id // 100 == i]
+        assert len(own) == 3 and abs(sum(r.taken for r in own) - own[0].target) <= 1 and all(r.taken > 0 for r in own)
+
+
 def test_empty_table(documents, spark):
     none = documents.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
