@@ -12,6 +12,9 @@ anchor and travel as one piece.
 4. Only the others, where copies begin, end or differ, are fetched as text,
    dealt out by anchor, sorted by induced sorting and compared with their
    neighbours by common prefixes.
+5. An anchor with more text than one task should sort, such as a notice that
+   many documents go on from in their own way, is not sorted: its windows are
+   counted by hash, over all tasks.
 """
 
 from __future__ import annotations
@@ -25,13 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm import spans as sp
+from cumulus.llm.keys import with_keys
 from cumulus.llm.suffixes import common_prefixes, suffix_array
-from cumulus.llm.text import RangeHash, as_texts, chunks
+from cumulus.llm.text import RangeHash, Texts, as_texts, chunks
 
 #: Length of the runs that serve as anchors; longer than most stock phrases, which many documents share.
 ANCHOR = 64
 #: Bytes of text sorted at once; the pieces of one anchor stay together.
 SHARD_BYTES = 1 << 20
+#: Anchors with more bytes of different pieces than this are searched by window.
+SORTED_BYTES = 1 << 22
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -111,12 +117,43 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
     counted = close.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "end")).alias("one"))
     whole = close.join(counted.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "start", "end")
     # One copy of every distinct piece, where an anchor has several.
-    several = counted.groupBy("anchor").count().where("count > 1").select("anchor")
-    distinct = counted.join(several, "anchor").select("one.doc_id", F.struct("one.start", "one.end", "anchor", F.expr("copies > 1").alias("known")).alias("piece"))
-    wanted = distinct.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"))
-    fetched = documents.join(wanted, "doc_id", "left").select("doc_id", "text", "pieces").mapInArrow(_fetch, "anchor long, doc_id long, start int, known boolean, piece binary")
+    size = F.sum(F.col("one.end") - F.col("one.start"))
+    several = counted.groupBy("anchor").agg(F.count("*").alias("pieces"), (size > SORTED_BYTES).alias("large")).where("pieces > 1").select("anchor", "large")
+    piece = F.struct("one.start", "one.end", "anchor", F.expr("copies > 1").alias("known")).alias("piece")
+    distinct = counted.join(several, "anchor").select("one.doc_id", "large", piece).checkpoint()
+    fetched = _fetched(documents, distinct.where("NOT large"))
     partial = fetched.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _search(b, length), sp.SPAN)
-    return whole.unionByName(partial)
+    found = whole.unionByName(partial)
+    large = distinct.where("large")
+    return found if large.isEmpty() else found.unionByName(_by_window(_fetched(documents, large), length))
+
+
+def _fetched(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The text of pieces: anchor, doc_id, start, known, piece."""
+    wanted = distinct.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"))
+    return documents.join(wanted, "doc_id", "left").select("doc_id", "text", "pieces").mapInArrow(_fetch, "anchor long, doc_id long, start int, known boolean, piece binary")
+
+
+def _by_window(fetched: DataFrame, length: int) -> DataFrame:
+    """Spans of the windows of `length` bytes that occur twice among all pieces, by their hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Pieces may begin and end within a character.
+            pieces = batch.column("piece").to_pylist()
+            texts = Texts(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)]))
+            windows = np.maximum(np.diff(texts.offsets) - length + 1, 0)
+            row = np.repeat(np.arange(len(texts)), windows)
+            inner = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+            at = texts.offsets[row] + inner
+            start = np.asarray(batch.column("start"))[row] + inner
+            hashes = RangeHash(texts.data)(at, at + length).view(np.int64)
+            doc, known = (batch.column(name).take(pa.array(row)) for name in ("doc_id", "known"))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), doc, pa.array(start.astype(np.int32)), known], ["window", "doc_id", "start", "known"])
+
+    windows = fetched.mapInArrow(run, "window long, doc_id long, start int, known boolean")
+    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    return with_keys(windows.where("NOT known"), repeated, "window").select("doc_id", "start", (F.col("start") + length).cast("int").alias("end"))
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

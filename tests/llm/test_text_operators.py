@@ -32,7 +32,13 @@ def test_near_duplicates(documents, texts, size, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
-def test_repeated_bytes(documents, texts):
+@pytest.mark.parametrize("sorted_bytes", [1 << 22, 500])
+def test_repeated_bytes(spark, texts, monkeypatch, sorted_bytes):
+    """Also with a made-up notice that many texts go on from in their own way, too much of it to sort at once."""
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", sorted_bytes)
+    notice = " ".join(f"notice{i}" for i in range(26))
+    texts = texts + [f"{i * 7919} {notice} {i * 104729} " + f"own{i} " * 30 for i in range(40)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     raw = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in raw for i in range(len(b) - 199))
     want = {}
