@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import chunk_dedup, cross_entropy, decontaminate, fingerprint, jaccard_join, mixture, page_text, quality, repeated_bytes, toxicity
+from cumulus.llm import chunk_dedup, cross_entropy, decontaminate, fingerprint, jaccard_join, kd_search, mixture, page_text, quality, repeated_bytes, toxicity
 from cumulus.llm.features import held_out
 from cumulus.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like text labelled good than like the whole corpus."""
     good = quality.ratings(read_table(spark, folder, "labels")).where("grade = 2").where(~held_out())
     return cross_entropy.loss_differences(read_table(spark, folder, "documents"), good)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return kd_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
