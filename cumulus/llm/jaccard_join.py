@@ -7,9 +7,9 @@ prefix shingles are bundled, and only bundles that share a prefix shingle are
 expanded to their members and verified exactly.
 
 Two steps keep it in proportion to the input. Copies of a set are one document
-throughout. And a first pass splits every set into classes by hash, more than
-similar sets can differ in: they agree in a known share of the classes. A set
-that agrees with others in fewer is left out, whatever common phrases it holds.
+throughout. And a first pass takes the shingles with the lowest hashes of every
+set, so many that similar sets have a known number of them in common. A set
+that shares fewer with others is left out, whatever common phrases it holds.
 Only what remains is counted, ordered and joined.
 
 A bundle pair is compared in one task as a whole and returns just enough links
@@ -22,17 +22,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import components
 from cumulus.llm.keys import with_keys, without_keys
 from cumulus.llm.text import SPACED, Texts, chunks, mix, shingles, words
 
-#: Ratio between the largest and the smallest set size of a band.
-BAND = 1.5
-#: Classes of a set, as a multiple of the shingles in which a similar set may differ.
-SPARE = 1.3
+#: One in so many shingles of a set has to be among the marks of similar sets too.
+SHARED = 10
 #: Documents of a bundle, about.
 BUNDLE = 256
 
@@ -53,41 +51,19 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def class_marks(values: np.ndarray, offsets: np.ndarray, percent: int, up: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def low_marks(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Marks of every set, the set each belongs to, and how many of a set's marks any similar set shares.
 
-    Sets x and y of similarity p differ in at most (|x| + |y|)(1 - p)/(1 + p)
-    shingles. With SPARE times as many classes, a good part of them is equal in
-    both. A set is compared within its band of sizes (`up` 0) and with the next
-    one (`up` 1) if a similar set may reach it.
+    Of n shingles, a similar set holds at least t, `percent` of n. So n - t + s
+    shingles with the lowest hashes hold the first s that both have in common.
     """
     n = np.diff(offsets)
-    steps = np.unique(np.ceil(BAND ** np.arange(0, 64)).astype(np.int64))
-    band = np.searchsorted(steps, n, "right")
-    floor, top = (steps[np.minimum(band + k, len(steps) - 1)] for k in (0, up))
-    chosen = (n > 0) & ((up == 0) | (100 * n >= percent * floor))
-    classes = (SPARE * 2 * top * (100 - percent) / (100 + percent)).astype(np.int64) + 1
-    doc = np.repeat(np.arange(len(n)), n)
-    mine = chosen[doc]
-    own, held = doc[mine], values[mine]
-    kind = (held >> np.uint64(20)) % classes[own].astype(np.uint64)
-    order = np.lexsort((kind, own))
-    own, kind, held = own[order], kind[order], mix(held[order])
-    first = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (kind[1:] != kind[:-1])])[: len(own)])
-    total = np.add.reduceat(held, first) if len(own) else held
-    own, kind = own[first], kind[first]
-    marks, owner = [mix(total + mix(kind + top[own].astype(np.uint64) * np.uint64(1 << 32)))], [own]
-    # Classes that are empty in both sets are equal too, but leave no mark.
-    most = (n + 100 * n // percent) * (100 - percent) // (100 + percent)
-    least = np.bincount(own, minlength=len(n)) - most
-    # Where all equal classes may be empty ones, the sets share one of their lowest shingles.
-    for i in np.flatnonzero(chosen & (least < 1)):
-        low = values[offsets[i] : offsets[i + 1]][: n[i] - -(-percent * n[i] // 100) + 1]
-        marks.append(mix(low + np.uint64(1)))
-        owner.append(np.full(len(low), i))
-    marks, owner = np.concatenate(marks), np.concatenate(owner)
-    order = np.argsort(owner, kind="stable")
-    return marks[order], owner[order], np.maximum(least, 1)
+    least = -(-percent * n // 100)
+    length = np.minimum(n, n - least + np.maximum(n // SHARED, 1))
+    owner = np.repeat(np.arange(len(n)), length)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
+    # The other set may be smaller, and then fewer of its marks are sure to be common.
+    return values[offsets[owner] + place], owner, np.maximum(least // SHARED, 1)
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -112,7 +88,7 @@ def _measured(documents: DataFrame, size: int) -> DataFrame:
 
 
 def _marks(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row per mark: document, mark, `up`, the number of marks to be shared, and a digest of the set.
+    """One row per mark: document, mark, the number of marks to be shared, and a digest of the set.
 
     48 bits tell marks apart well enough: a chance match only adds a document to
     what is joined later. The digest has 40 bits, to see whether sets differ.
@@ -122,12 +98,11 @@ def _marks(documents: DataFrame, size: int, percent: int) -> DataFrame:
         for batch, texts in chunks(batches):
             sets = shingle_sets(texts, size)
             digest = _digest(*sets, 1).view(np.uint64) >> np.uint64(24)
-            for up in (0, 1):
-                marks, owner, least = class_marks(*sets, percent, up)
-                columns = [batch.column("doc_id").take(pa.array(owner)), pa.array((marks >> np.uint64(16)).view(np.int64)), pa.array(np.full(len(owner), up, np.int32)), pa.array(least[owner].astype(np.int32)), pa.array(digest[owner].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "up", "least", "digest"])
+            marks, owner, least = low_marks(*sets, percent)
+            columns = [batch.column("doc_id").take(pa.array(owner)), pa.array((marks >> np.uint64(16)).view(np.int64)), pa.array(least[owner].astype(np.int32)), pa.array(digest[owner].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "least", "digest"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, mark long, up int, least int, digest long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, mark long, least int, digest long")
 
 
 def _sets(documents: DataFrame, size: int) -> DataFrame:
@@ -233,9 +208,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     documents = documents.select("doc_id", "text")
     measured = _measured(documents, size).checkpoint()
     first = measured.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    marks = _marks(documents, size, percent)
-    shared = marks.groupBy("mark").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b").select("mark")
-    counted = with_keys(marks.drop("digest"), shared, "mark").groupBy("doc_id", "up").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
+    holders = Window.partitionBy("mark")
+    marks = _marks(documents, size, percent).withColumn("differ", F.min("digest").over(holders) < F.max("digest").over(holders))
+    counted = marks.where("differ").groupBy("doc_id").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
     close = counted.where("shared >= least").select("doc_id").distinct().join(first.select(F.col("first").alias("doc_id")), "doc_id")
     sets = _sets(with_keys(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
     members, pairs = _bundles(_prefixes(sets, percent).checkpoint())

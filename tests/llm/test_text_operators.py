@@ -16,8 +16,14 @@ def lowered(text, pattern):
     return re.findall(pattern, raw)
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (1, 50)])
-def test_near_duplicates(documents, texts, size, percent):
+@pytest.mark.parametrize("size,percent", [(3, 90), (1, 50), (5, 80)])
+def test_near_duplicates(spark, texts, size, percent):
+    """Also with made-up texts that lie inside others or share a part of their words."""
+    rng = np.random.default_rng(8)
+    long = [f"part{i}" for i in range(220)]
+    texts = [*texts, " ".join(long[:11]), " ".join(long[:22]), " ".join(long[:10]), " ".join([*long[5:14], "x"])]
+    texts += [" ".join(w for w in long if rng.random() > share) for share in (0.01, 0.03, 0.1, 0.3) for _ in range(6)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = []
     for text in texts:
         w = lowered(text, rb"[^\x20\x09-\x0D]+")
