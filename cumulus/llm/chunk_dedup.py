@@ -178,16 +178,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     document becomes an empty text; a NULL text stays NULL. Rows that repeat a
     doc_id count as one document.
     """
-    copies = later_copies(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "left", "right")).alias("copies"))
     schema = documents.schema
+    # No column of the documents is as long as all their names together.
+    spans = "copies_" + "".join(schema.names)
+    copies = later_copies(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "left", "right")).alias(spans))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("text").to_pylist(), batch.column("copies").to_pylist())
+            pairs = zip(batch.column("text").to_pylist(), batch.column(spans).to_pylist())
             texts = [_shortened(text, found) if text and found else text for text, found in pairs]
             new = {"text": pa.array(texts, pa.large_string())}
             if "n_chars" in schema.names:
                 new["n_chars"] = pa.array([None if t is None else len(t) for t in texts], pa.int64())
             yield sp.replaced(batch.select(schema.names), new)
 
-    return documents.join(copies, "doc_id", "left").select(*schema.names, "copies").mapInArrow(run, schema)
+    return documents.join(copies, "doc_id", "left").select(*schema.names, spans).mapInArrow(run, schema)

@@ -13,7 +13,9 @@ that shares fewer with others is left out, whatever common phrases it holds.
 Only what remains is counted, ordered and joined.
 
 A bundle pair is compared in one task as a whole and returns just enough links
-to connect its groups, so thousands of near copies never become all their pairs.
+to connect its groups. The bundles around a shingle are first compared with one
+of them; what is connected then needs no further comparison. So thousands of
+near copies never become all their pairs.
 """
 
 from __future__ import annotations
@@ -132,10 +134,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _bundles(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bundle of every document, and the pairs of bundles that share a prefix shingle."""
-    group = F.xxhash64("n", "prefix")
-    grouped = prefixes.withColumn("grp", group)
+def _bundles(prefixes: DataFrame) -> DataFrame:
+    """Bundle of every document: doc_id, bundle."""
+    grouped = prefixes.withColumn("grp", F.xxhash64("n", "prefix"))
     groups = grouped.groupBy("grp").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
     postings = groups.select("grp", "members", F.explode("prefix").alias("shingle"))
     # Groups around the same shingles get the same place, and a place is dealt out in bundles.
@@ -143,11 +144,21 @@ def _bundles(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     place = postings.join(near, "shingle").groupBy("grp").agg(F.min("place").alias("place"), F.first("members").alias("members"))
     share = place.groupBy("place").agg(F.ceil(F.sum("members") / BUNDLE).alias("parts"))
     placed = grouped.select("doc_id", "grp").join(place.select("grp", "place"), "grp").join(share, "place")
-    bundle = F.xxhash64("place", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("bundle")
-    members = placed.select("doc_id", "grp", bundle).checkpoint()
-    touched = postings.select("grp", "shingle").join(members.select("grp", "bundle").distinct(), "grp").groupBy("shingle").agg(F.sort_array(F.collect_set("bundle")).alias("b"))
-    pairs = touched.select("b").distinct().select("b", F.posexplode("b").alias("i", "left")).select("left", F.explode(F.expr("slice(b, i + 1, size(b))")).alias("right")).distinct()
-    return members.select("doc_id", "bundle"), pairs
+    return placed.select("doc_id", F.xxhash64("place", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("bundle"))
+
+
+def _first_pairs(touched: DataFrame) -> DataFrame:
+    """Every bundle with itself, and with the first one around each of its shingles."""
+    least = touched.groupBy("shingle").agg(F.min("bundle").alias("left"))
+    return touched.join(least, "shingle").select(F.explode(F.array(F.struct("left", F.col("bundle").alias("right")), F.struct(F.col("bundle").alias("left"), F.col("bundle").alias("right")))).alias("p")).select("p.*").distinct()
+
+
+def _open_pairs(touched: DataFrame) -> DataFrame:
+    """Pairs of bundles around a shingle that aren't in one component yet; `low` and `high` are a bundle's least and greatest root there."""
+    around = touched.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most"), F.sort_array(F.collect_list(F.struct("bundle", "low", "high"))).alias("b"))
+    lists = around.where("least < most").select("b").distinct()
+    pairs = lists.select("b", F.posexplode("b").alias("i", "x")).where("i > 0").select("x", F.explode(F.expr("slice(b, i + 2, size(b))")).alias("y"))
+    return pairs.where("NOT (x.low = x.high AND y.low = y.high AND x.low = y.low)").select(F.col("x.bundle").alias("left"), F.col("y.bundle").alias("right")).distinct()
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -213,14 +224,24 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     counted = marks.where("differ").groupBy("doc_id").agg(F.count("*").alias("shared"), F.first("least").alias("least"))
     close = counted.where("shared >= least").select("doc_id").distinct().join(first.select(F.col("first").alias("doc_id")), "doc_id")
     sets = _sets(with_keys(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
-    members, pairs = _bundles(_prefixes(sets, percent).checkpoint())
-    pairs = pairs.checkpoint()
+    prefixes = _prefixes(sets, percent).checkpoint()
+    members = _bundles(prefixes).checkpoint()
     located = members.join(sets, "doc_id")
-    left = pairs.join(located, pairs.left == located.bundle)
-    right = pairs.where("left <> right").join(located, F.col("right") == located.bundle)
-    columns = ["left", "right", "doc_id", "shingles"]
-    links = left.select(columns).unionByName(right.select(columns)).groupBy("left", "right").applyInArrow(_verify(percent), "a long, b long")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        left = pairs.join(located, pairs.left == located.bundle)
+        right = pairs.where("left <> right").join(located, F.col("right") == located.bundle)
+        columns = ["left", "right", "doc_id", "shingles"]
+        return left.select(columns).unionByName(right.select(columns)).groupBy("left", "right").applyInArrow(_verify(percent), "a long, b long").checkpoint()
+
+    held = prefixes.select("doc_id", F.explode("prefix").alias("shingle")).join(members, "doc_id")
+    links = compared(_first_pairs(held.select("shingle", "bundle").distinct()).checkpoint())
     roots = components(links)
+    root = F.coalesce("root", "doc_id")
+    touched = held.join(roots, F.col("doc_id") == F.col("node"), "left").groupBy("shingle", "bundle").agg(F.min(root).alias("low"), F.max(root).alias("high"))
+    more = _open_pairs(touched).checkpoint()
+    if not more.isEmpty():
+        roots = components(links.unionByName(compared(more)))
     return (
         measured.select("doc_id", F.col("n").alias("n_shingles"), "high", "low")
         .join(first, ["high", "low"], "left")

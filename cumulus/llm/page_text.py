@@ -5,9 +5,9 @@ of the element that contains them as a section, as text length and punctuation
 per node. Both ratios are smoothed with those of the enclosing section and
 fused; the best section leads to the article, which is kept as a whole, short
 texts included, but for boxes of links. Elsewhere, sections far below the best
-one are no content. Regions that HTML or
-their class names as something else (menus, notices, adverts, forms, comments)
-are never counted.
+one are no content. Regions that HTML or their class names as something else
+(menus, notices, adverts, forms, comments) are not counted, unless an article
+lies inside, or a form holds most of the page.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that are never main text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"}
 SECTION = {"html", "body", "main", "article", "section", "div", "td"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"} | VOID - {"hr"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "svg", "time", "tt", "u", "var"} | VOID - {"hr"}
 #: Words in a class, id or role that mark a region as something else than the article.
 OTHER = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 PUNCTUATION = re.compile(r"[.,;:!?。，！？]")
@@ -38,17 +39,37 @@ LEAST_SHARE = 0.02
 def _is_other(name: str, attributes: str, stack: list[str]) -> bool:
     if name in ASIDE or name == "header" and not {"article", "main"} & set(stack):
         return True
-    if not attributes or name in ("html", "body"):
+    if not attributes or name in ("html", "body", "article", "main"):
         return False
     words = {w for found in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
     return bool(words & OTHER)
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
-    """Text blocks in page order: section path, text, how many of its characters are links, and whether it is a headline."""
-    out: list[tuple[tuple[str, ...], str, int, bool]] = []
+@dataclass
+class Region:
+    """An element that is named as something else than the article."""
+
+    name: str
+    holds_article: bool = False
+    length: int = 0
+
+
+@dataclass(frozen=True)
+class Block:
+    """Text between two tags that break lines: its section, how much of it is links, and the regions around it."""
+
+    path: tuple[str, ...]
+    text: str
+    linked: int
+    headline: bool
+    regions: tuple[Region, ...]
+
+
+def all_blocks(page: str) -> list[Block]:
+    """Text blocks in page order."""
+    out: list[Block] = []
     stack: list[str] = []
-    hidden = 0  # depth of the stack where a region of no interest begins; 0 outside
+    regions: list[tuple[int, Region]] = []  # with the depth of the stack where each begins
     parts: list[str] = []
     linked = at = 0
 
@@ -57,13 +78,21 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             last = max((i for i, tag in enumerate(stack) if tag in SECTION), default=-1)
-            out.append((tuple(stack[: last + 1]), text, linked, "h1" in stack))
+            out.append(Block(tuple(stack[: last + 1]), text, linked, "h1" in stack, tuple(r for _, r in regions)))
+            for _, region in regions:
+                region.length += len(text)
         parts, linked = [], 0
 
+    def leave(name: str) -> None:
+        while stack.pop() != name:
+            pass
+        while regions and regions[-1][0] > len(stack):
+            regions.pop()
+
     while True:
         found = TAG.search(page, at)
         text = page[at : found.start() if found else len(page)]
-        if text and not hidden:
+        if text:
             parts.append(text)
             linked += len(text) if "a" in stack else 0
         if not found:
@@ -71,30 +100,39 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
         at = found.end()
         if found[2] is None:
             continue
-        name = found[2].lower()
-        if name not in INLINE and not hidden:
+        name, closed = found[2].lower(), found[3].endswith("/")
+        if name not in INLINE:
             close()
-        if name == "br" and not hidden:
+        if name == "br":
             parts.append(" ")
         if found[1]:
             if name in stack:
-                while stack.pop() != name:
-                    pass
-                hidden = hidden if len(stack) >= hidden else 0
+                leave(name)
         elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name not in VOID and not found[3].endswith("/"):
+            # Only drawings can end within their first tag.
+            end = None if name == "svg" and closed else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = end.end() if end else at if name == "svg" else len(page)
+        elif name not in VOID and not closed:
             if name not in INLINE and stack and stack[-1] == "p":
-                stack.pop()
-                hidden = hidden if len(stack) >= hidden else 0
+                leave("p")
+            if name in ("article", "main"):
+                for _, region in regions:
+                    region.holds_article = True
             stack.append(name)
-            if not hidden and _is_other(name, found[3], stack[:-1]):
-                hidden = len(stack)
+            if _is_other(name, found[3], stack[:-1]):
+                close()
+                regions.append((len(stack), Region(name)))
     close()
     return out
 
 
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
+    """The text blocks outside of regions that are something else: section path, text, length of links, headline or not."""
+    found = all_blocks(page)
+    total = sum(len(b.text) for b in found)
+    return [(b.path, b.text, b.linked, b.headline) for b in found if all(r.holds_article or r.name == "form" and 2 * r.length > total for r in b.regions)]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: one line per block, white space within a block as single spaces."""
     found = blocks(page or "")

@@ -71,3 +71,12 @@ def test_short_parts_of_an_article_stay():
         page = f"<body><div>Menu</div><{tag}><h1><a href='/'>Headline</a></h1><p>In short</p>{inner}<section><div>{links}</div></section></{tag}></body>"
         assert main_text(page) == text
     assert main_text(f"<body><h1>Headline</h1><div><p>{long}</p><section>In short</section></div></body>") == f"Headline\n{long.strip()}\nIn short"
+
+
+def test_names_of_regions_do_not_hide_the_article():
+    assert main_text('<article class="post has-sidebar"><p>Some text, here.</p></article>') == "Some text, here."
+    page = '<div class="site comments-open"><article><h1>T</h1><p>Some text.</p><div class="comments"><p>Not this.</p></div></article></div>'
+    assert main_text(page) == "T\nSome text."
+    assert main_text('<article><p>One <svg class="icon"/>two.</p><p>Three.</p></article>') == "One two.\nThree."
+    assert main_text("<form><div><p>All of the page, in a form.</p></div></form><footer>x</footer>") == "All of the page, in a form."
+    assert main_text('<div><p>Plain text, without an article.</p></div><div class="comments">A comment, longer. Than all of the text!</div>') == "Plain text, without an article."

@@ -17,8 +17,9 @@ def lowered(text, pattern):
 
 
 @pytest.mark.parametrize("size,percent", [(3, 90), (1, 50), (5, 80)])
-def test_near_duplicates(spark, texts, size, percent):
+def test_near_duplicates(spark, texts, size, percent, monkeypatch):
     """Also with made-up texts that lie inside others or share a part of their words."""
+    monkeypatch.setattr(jaccard_join, "BUNDLE", 4)
     rng = np.random.default_rng(8)
     long = [f"part{i}" for i in range(220)]
     texts = [*texts, " ".join(long[:11]), " ".join(long[:22]), " ".join(long[:10]), " ".join([*long[5:14], "x"])]
@@ -38,6 +39,20 @@ def test_near_duplicates(spark, texts, size, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_pairs_grow_with_near_copies(spark, monkeypatch):
+    """Twice as many near copies of a made-up text make about twice as many comparisons, not four times."""
+    monkeypatch.setattr(jaccard_join, "BUNDLE", 8)
+    counts, compared = [], jaccard_join._first_pairs
+    monkeypatch.setattr(jaccard_join, "_first_pairs", lambda touched: counts.append((pairs := compared(touched)).count()) or pairs)
+    rest = jaccard_join._open_pairs
+    monkeypatch.setattr(jaccard_join, "_open_pairs", lambda touched: counts.append((pairs := rest(touched)).count()) or pairs)
+    for n in (200, 400):
+        texts = [" ".join(f"w{k}" if k != i % 250 else f"x{i}" for k in range(250)) for i in range(n)]
+        found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+        assert found.where("component_id = 0").count() == n
+    assert counts[2] <= 2.5 * counts[0] and counts[1] == counts[3] == 0
+
+
 @pytest.mark.parametrize("sorted_bytes", [1 << 22, 500])
 def test_repeated_bytes(spark, texts, monkeypatch, sorted_bytes):
     """Also with a made-up notice that many texts go on from in their own way, too much of it to sort at once."""
@@ -167,3 +182,18 @@ def test_empty_table(documents, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (jaccard_join.near_duplicates(none), repeated_bytes.remaining(none), decontaminate.overlap(none, items), chunk_dedup.without_repeats(none), fingerprint.fingerprints(none), mixture.taken_words(none)):
         assert result.collect() == []
+
+
+def test_clashing_columns_and_repeated_rows(spark, documents):
+    """Columns named like those that the operators use inside, and every row twice."""
+    names = ["copies", "spans", "shared", "root", "node", "high", "asked", "slot", "bundle"]
+    rows = documents.select("*", *[documents.doc_id.alias(name) for name in names])
+    rows = rows.unionByName(rows)
+    plain = {(r.doc_id, r.text) for r in chunk_dedup.without_repeats(documents).collect()}
+    cut = chunk_dedup.without_repeats(rows)
+    assert cut.columns == rows.columns and {(r.doc_id, r.text) for r in cut.collect()} == plain and cut.count() == rows.count()
+    kept = jaccard_join.one_of_each_group(rows)
+    assert kept.columns == rows.columns and kept.count() == 2 * jaccard_join.one_of_each_group(documents).count()
+    items = spark.createDataFrame([("i", "alpha1 beta7 gamma alpha2 beta14 gamma")], "item_id string, text string")
+    clean = decontaminate.without_items(rows, items)
+    assert clean.columns == rows.columns and clean.count() == rows.count()
