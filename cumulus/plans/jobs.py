@@ -12,15 +12,18 @@ checkpoint there too.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cumulus.functions.curve_models import AHEAD
 from cumulus.operators.smooth import loess_trend
-from cumulus.plans import audits, feed, panel, profiles, reports
+from cumulus.plans import audits, curves, feed, panel, profiles, reports
 from cumulus.plans import settings as S
 from cumulus.plans.store import (
+    stored_country_totals,
     stored_enriched_panel,
     stored_measures_long,
     stored_merged_panel,
@@ -347,6 +350,54 @@ def exact_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.exact_measure_quantiles(_panel(spark, folder))
 
 
+# Repaired curves ------------------------------------------------------------------------------
+
+def repaired_country_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Country totals per day without gaps and dips, from all locations of each table."""
+    return curves.repaired_country_series(stored_country_totals(spark, folder))
+
+
+def _confirmed_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired confirmed totals on the dates of their own table."""
+    dates = curves.calendar([read_wide_tables(spark, folder)["confirmed"]])
+    return stored_country_totals(spark, folder).where(F.col("measure") == "confirmed").where(F.col("date").isin(dates))
+
+
+def confirmed_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for the last 14 dates from the earlier ones, beside what was reported.
+
+    The same forecast for the 14 days after the last date is written to
+    ``next`` in a new run folder.
+    """
+    wide = read_wide_tables(spark, folder)["confirmed"]
+    dates = curves.calendar([wide])
+    following = [dates[-1] + dt.timedelta(k + 1) for k in range(AHEAD)]
+    curves.forecasts(wide, dates, following).write.parquet(os.path.join(run_folder(spark, "forecast"), "next"))
+    held_out = curves.forecasts(wide, dates[:-AHEAD], dates[-AHEAD:])
+    reported = _confirmed_totals(spark, folder).select("country", "date", F.col("total").alias("confirmed"))
+    return held_out.join(reported, ["country", "date"]).select("country", "date", "confirmed", "steady", "forecast")
+
+
+def country_curve_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries in three groups by the shape of their new-case curve, with their status."""
+    return curves.curve_groups(_confirmed_totals(spark, folder), read_table(spark, folder, STATUS_TABLE), S.CURVE_GROUPS)
+
+
+def curve_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """When each wave of a country began to rise, slow down or fall, and how fast."""
+    return curves.curve_phases(_confirmed_totals(spark, folder))
+
+
+def weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily new cases of every country as trend, weekday pattern and rest."""
+    return curves.weekday_pattern(_confirmed_totals(spark, folder))
+
+
+def death_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """By how many days deaths trail cases in every country."""
+    return curves.death_lag(stored_country_totals(spark, folder))
+
+
 # Revision feed -------------------------------------------------------------------------------
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,3 +34,5 @@ LARGE_SET = 20
 ROLLING_DAYS = 7
 # Half-width, in days, of the local-regression trend window.
 TREND_BANDWIDTH_DAYS = 14
+# Groups of countries with curves of like shape, as many as there are status labels.
+CURVE_GROUPS = 3

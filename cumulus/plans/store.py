@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.plans import panel
+from cumulus.plans import curves, panel
 from cumulus.session import shared_folder
 from cumulus.sources.tables import WIDE_TABLES, read_wide_tables, table_path
 
@@ -103,6 +103,12 @@ def stored_measures_long(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("measure", "country", "subregion", "date", "lat", "long", "value")
 
 
+def stored_country_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired totals per measure, country and date, written once and read back."""
+    return stored_table(spark, folder, "country-totals",
+                        lambda: curves.repaired_totals(read_wide_tables(spark, folder)))
+
+
 def stored_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Clean panel rows and set-aside rows with reasons, each written once."""
     from cumulus.plans.audits import quarantine_split
