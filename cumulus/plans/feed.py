@@ -98,9 +98,8 @@ def feed_completeness_by_delay(feed: DataFrame) -> DataFrame:
     what changed at each delay, and one running total per country and report
     day adds the changes up.
     """
-    delay = F.greatest(F.floor((F.unix_micros(F.col("last_update").cast("timestamp"))
-                                - F.unix_micros(F.col("report_date").cast("timestamp")))
-                               / F.lit(86_400_000_000)), F.lit(0)).cast("int")
+    # Whole days on the stored clock, in whatever time zone the session is.
+    delay = F.greatest(F.expr("timestampdiff(DAY, CAST(report_date AS TIMESTAMP_NTZ), last_update)"), F.lit(0)).cast("int")
     reports = (feed.dropDuplicates(["report_id"])
                .select("country", F.coalesce("subregion", F.lit("")).alias("subregion"), "report_date",
                        delay.alias("delay_days"), "last_update", "report_id", "confirmed", "deaths"))

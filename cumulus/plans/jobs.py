@@ -14,22 +14,24 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.curve_models import AHEAD
 from cumulus.operators.smooth import loess_trend
-from cumulus.plans import audits, curves, feed, panel, profiles, reports
+from cumulus.plans import audits, curves, feed, nowcast, panel, places, profiles, reports
 from cumulus.plans import settings as S
 from cumulus.plans.store import (
+    input_fingerprint,
     stored_country_totals,
     stored_enriched_panel,
     stored_measures_long,
     stored_merged_panel,
     stored_quarantine,
 )
-from cumulus.session import run_folder
+from cumulus.session import run_folder, shared_folder
 from cumulus.sources.feed import read_feed
 from cumulus.sources.tables import (
     FEED_TABLE,
@@ -40,6 +42,7 @@ from cumulus.sources.tables import (
     read_wide_tables,
     table_path,
 )
+from cumulus.streaming.panel_update import run_panel_update
 from cumulus.streaming.upsert import (
     latest_reports,
     read_country_days,
@@ -122,6 +125,11 @@ def panel_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return stored_quarantine(spark, folder)[1]
 
 
+def unusual_days_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily changes that don't fit the weeks around them."""
+    return audits.unusual_days_audit(_panel(spark, folder))
+
+
 def negative_totals_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.negative_totals_audit(_panel(spark, folder))
 
@@ -393,6 +401,17 @@ def weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
     return curves.weekday_pattern(_confirmed_totals(spark, folder))
 
 
+def nearest_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every location, with the new cases of the last week on both sides."""
+    wide = read_wide_tables(spark, folder)["confirmed"]
+    last_week = F.element_at("curve", -1) - F.coalesce(F.try_element_at("curve", F.lit(-8)), F.lit(0.0))
+    new = curves.location_curves(wide, curves.calendar([wide])).select("country", "subregion", last_week.alias("new_cases")).checkpoint()
+    near_new = new.select(F.col("country").alias("near_country"), F.col("subregion").alias("near_subregion"), F.col("new_cases").alias("near_new_cases"))
+    near = places.nearest_locations(places.positions(wide))
+    return near.join(new, ["country", "subregion"]).join(near_new, ["near_country", "near_subregion"]).select(
+        "country", "subregion", "rank", "near_country", "near_subregion", "km", "new_cases", "near_new_cases")
+
+
 def death_lag(spark: SparkSession, folder: str) -> DataFrame:
     """By how many days deaths trail cases in every country."""
     return curves.death_lag(stored_country_totals(spark, folder))
@@ -414,6 +433,12 @@ def feed_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_location_days(spark, _streamed_state(spark, folder))
 
 
+def panel_feed_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel's totals and changes after the whole feed has streamed into it."""
+    return run_panel_update(spark, stored_merged_panel(spark, folder), table_path(folder, FEED_TABLE),
+                            run_folder(spark, "panel-update"))
+
+
 def feed_country_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Country totals per report day kept by the stream, after the whole feed."""
     return read_country_days(spark, _streamed_state(spark, folder))
@@ -436,6 +461,11 @@ def feed_vs_panel_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_vs_panel_reconcile(latest_reports(_feed(spark, folder)), merged)
 
 
+def feed_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Where countries' recent totals will settle, estimated from early reports."""
+    return nowcast.feed_nowcast(_feed(spark, folder))
+
+
 def feed_completeness_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How complete each country's counts of a day were after each delay."""
     return feed.feed_completeness_by_delay(_feed(spark, folder))
@@ -455,3 +485,36 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(checked.schema).parquet(target).where("outcome = 'quarantine'").select(
         "report_id", "country", "subregion", "report_date", "last_update",
         F.explode("reasons").alias("reason"))
+
+
+# The whole report --------------------------------------------------------------------------
+
+REPORT = (
+    country_daily_report, country_list, country_count, location_list, location_count, date_list, date_count,
+    panel_key_count, longitude_profile, latitude_profile, coordinate_profile, measure_profile,
+    negative_totals_audit, negative_changes_audit, leaderboard_confirmed, leaderboard_deaths, worst_days,
+    worst_days_excluding, watchlist_snapshot, confirmed_vs_deaths, top_confirmed_bars, top_deaths_bars,
+    world_series_excluding, cohort_vs_rest_series, compare_confirmed_series, compare_deaths_series,
+    daily_confirmed_series, daily_deaths_series, worst_12_series, month_drilldown, worst_20_series,
+    rolling_trend_by_status,
+)
+
+
+def full_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every table of the report from one panel, several at a time: table_name, n_rows.
+
+    The tables lie in a folder below the shared one that is named after the
+    input, so running the report again replaces them.
+    """
+    _panel(spark, folder)
+    inputs = [table_path(folder, t) for t in (*WIDE_TABLES.values(), STATUS_TABLE)]
+    target = os.path.join(shared_folder(spark), f"report-{input_fingerprint(spark, inputs)}")
+
+    def write(table) -> tuple[str, int]:
+        path = os.path.join(target, table.__name__)
+        table(spark, folder).write.mode("overwrite").parquet(path)
+        return table.__name__, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(4) as pool:
+        written = list(pool.map(write, REPORT))
+    return spark.createDataFrame(written, "table_name string, n_rows long")

@@ -6,14 +6,13 @@ set of report ids seen. Redelivered copies change neither. In ``update``
 mode each micro-batch emits only the location-days it changed, with their
 full current values, and ``foreachBatch`` upserts them into a table:
 
-* ``<table>/location_day/batch=<id>``: changed location-days of batch ``id``;
-* ``<table>/country_day/batch=<id>``: country totals of the report days that
-  batch touched, recomputed from the current location-day state.
-
-A reader takes, per key, the row of the greatest batch (merge on read). A
-batch is written under its own id with ``overwrite``, so a batch replayed
-after a failure or a restart replaces its own output: together with the
-checkpoint, every report is counted exactly once and nothing is lost.
+* ``<table>/location_day``: the current report of every location and day;
+* ``<table>/country_day``: country totals of the report days that a batch
+  touched, recomputed from the current location-days.
+
+Both are keyed tables (see ``cumulus.streaming.keyed_table``): a repeated batch
+replaces its own output, so together with the checkpoint every report is counted
+exactly once and nothing is lost.
 """
 
 from __future__ import annotations
@@ -21,12 +20,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cumulus.functions.expressions import strict_sum
 from cumulus.sources.feed import LOCATION_DAY, current_report, feed_location, read_feed_stream
+from cumulus.streaming.keyed_table import KeyedTable
 
 STATE_COLUMNS = ("country", "subregion", "report_date", "last_update", "report_id",
                  "confirmed", "deaths", "recovered", "n_reports")
@@ -55,23 +55,24 @@ def country_day_totals(state: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_locations"))
 
 
-def _newest(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
-    """Per key, the row written by the greatest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return (df.withColumn("__newest", F.row_number().over(w))
-            .where(F.col("__newest") == 1).drop("__newest", "batch"))
+def location_days(table: str) -> KeyedTable:
+    """Current report of every location and report day."""
+    return KeyedTable(os.path.join(table, "location_day"), LOCATION_DAY)
+
+
+def country_days(table: str) -> KeyedTable:
+    """Current totals of every country and report day."""
+    return KeyedTable(os.path.join(table, "country_day"), ("country", "report_date"))
 
 
 def read_location_days(spark: SparkSession, table: str) -> DataFrame:
     """Current location-day state of an upsert table."""
-    df = spark.read.parquet(os.path.join(table, "location_day"))
-    return _newest(df, LOCATION_DAY).select(*STATE_COLUMNS)
+    return location_days(table).read(spark).select(*STATE_COLUMNS)
 
 
 def read_country_days(spark: SparkSession, table: str) -> DataFrame:
     """Current country totals per report day of an upsert table."""
-    df = spark.read.parquet(os.path.join(table, "country_day"))
-    return _newest(df, ("country", "report_date")).select(*COUNTRY_COLUMNS)
+    return country_days(table).read(spark).select(*COUNTRY_COLUMNS)
 
 
 @dataclass
@@ -82,17 +83,11 @@ class FeedUpsert:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        loc_path = os.path.join(self.table, "location_day", f"batch={batch_id}")
-        changed.select(*STATE_COLUMNS).write.mode("overwrite").parquet(loc_path)
-        # Country totals of the touched report days, from the state as of
-        # this batch (earlier batches plus this one).
-        state = spark.read.parquet(os.path.join(self.table, "location_day")).where(
-            F.col("batch") <= batch_id)
-        current = _newest(state, LOCATION_DAY)
+        days = location_days(self.table)
+        days.write(changed.select(*STATE_COLUMNS), batch_id)
+        # Country totals of the touched report days, from the state as of this batch.
         touched = changed.select("country", "report_date").distinct()
-        totals = country_day_totals(current.join(touched, ["country", "report_date"], "left_semi"))
-        country_path = os.path.join(self.table, "country_day", f"batch={batch_id}")
-        totals.write.mode("overwrite").parquet(country_path)
+        country_days(self.table).write(country_day_totals(days.before(spark, batch_id + 1, among=touched)), batch_id)
 
 
 def start_feed_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,

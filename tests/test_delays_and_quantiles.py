@@ -45,3 +45,16 @@ def test_panel_from_csv_keeps_names(spark, tmp_path):
     assert sorted(map(tuple, rows), key=str) == [
         (name, "", dt.date(2020, 1, 1), 1.5, 2.0, 7, 3, None), (name, "", dt.date(2020, 1, 1), 1.5, 2.0, 7, 4, None),
         (name, "", dt.date(2020, 1, 2), 1.5, 2.0, None, None, None)]
+
+
+def test_delays_do_not_depend_on_the_time_zone(spark):
+    """A made-up report exactly one day after its day began, when clocks went forward."""
+    report = [(1, "A", None, dt.date(2020, 3, 8), dt.datetime(2020, 3, 9), 5, 1, None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        schema = "report_id long, country string, subregion string, report_date date, last_update timestamp_ntz, confirmed long, deaths long, recovered long"
+        rows = feed.feed_completeness_by_delay(spark.createDataFrame(report, schema)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.delay_days for r in rows] == [1]
