@@ -133,3 +133,24 @@ def best_lag(days: np.ndarray, cases: np.ndarray, deaths: np.ndarray, most: int
         return None
     top = max(correlation for _, correlation in found)
     return next(f for f in found if f[1] >= top - 1e-9)
+
+
+def row_medians(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Median of each row without its NaNs, and how many values it is taken from."""
+    ordered, n = np.sort(values, axis=1), (~np.isnan(values)).sum(axis=1)
+    row, last = np.arange(len(values)), values.shape[1] - 1
+    return (ordered[row, np.clip((n - 1) // 2, 0, last)] + ordered[row, np.clip(n // 2, 0, last)]) / 2, n
+
+
+def surroundings(days: np.ndarray, values: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each day the median of the values up to ``reach`` days around it, the median distance from that, and their number.
+
+    A day's own value is left out, and so are days without one (NaN).
+    """
+    place = days - days[0] + reach
+    calendar = np.full(int(place[-1]) + reach + 1, np.nan)
+    calendar[place] = values
+    around = np.lib.stride_tricks.sliding_window_view(calendar, 2 * reach + 1)[days - days[0]]
+    around = np.delete(around, reach, axis=1)
+    usual, n = row_medians(around)
+    return usual, row_medians(np.abs(around - usual[:, None]))[0], n
