@@ -27,7 +27,7 @@ from cumulus.operators.joins import semi_join_entities as semi_join
 from cumulus.operators.profile import QUARTILES, count_distinct_rows as count_distinct
 from cumulus.operators.profile import exact_quantiles
 from cumulus.operators.reshape import canonical_layout as layout
-from cumulus.operators.reshape import stack_columns, unpivot_days
+from cumulus.operators.reshape import quoted, stack_columns, unpivot_days
 from cumulus.operators.series import CHANGES, TOTALS, grouped_sum as summed, lag_growth as growth
 from cumulus.operators.series import outcome_percents
 from cumulus.operators.series import rolling_mean as trailing_mean
@@ -261,12 +261,14 @@ def top_n_with_ties(spark: SparkSession, folder: str) -> DataFrame:
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The confirmed wide table unpivoted with day names as text, each parsed to a date.
 
-    Names that are not a day header give a NULL date.
+    Names that are not a day header give a NULL date. Each name is parsed once,
+    in a list as long as the header, and not once per cell.
     """
     wide = _confirmed_wide(spark, folder)
     days = [c for c in wide.columns if c not in IDENTIFIERS]
-    long = wide.unpivot(list(IDENTIFIERS), days, "day", "confirmed")
-    return long.withColumn("date", day_text_to_date("day"))
+    names = spark.createDataFrame(list(enumerate(days)), "position int, day string").withColumn("date", day_text_to_date("day"))
+    cells = F.expr(f"posexplode(array({', '.join(map(quoted, days))}))").alias("position", "confirmed")
+    return wide.select(*IDENTIFIERS, cells).join(F.broadcast(names), "position").select(*IDENTIFIERS, "day", "confirmed", "date")
 
 
 def month_of_date(spark: SparkSession, folder: str) -> DataFrame:

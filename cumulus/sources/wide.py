@@ -124,16 +124,23 @@ def _csv_schema(header: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line of a CSV file opens a quote and doesn't close it."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a published wide CSV with a schema built from its own header.
 
     The header is read once (all columns as text, no inference pass); then the
     file is read with identifiers as text and coordinates as doubles and
-    counts as longs. Quoted commas, quotes and line breaks in names are kept,
-    so a file is read by one task. Files with different headers must be read
-    separately: a CSV schema applies by position.
+    counts as longs. Quoted commas, quotes and line breaks in names are kept.
+    Only files with line breaks inside quotes are read by one task each; others
+    are split. Files with different headers must be read separately: a CSV
+    schema applies by position.
     """
-    options = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE"}
+    options = {"header": True, "multiLine": _has_quoted_line_breaks(spark, path), "escape": '"', "mode": "PERMISSIVE"}
     header = spark.read.options(**options, inferSchema=False).csv(path).columns
     df = spark.read.options(**options).schema(_csv_schema(header)).csv(path)
     return standardize_columns(df)

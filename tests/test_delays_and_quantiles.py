@@ -4,6 +4,7 @@ import os
 import pytest
 
 from cumulus.plans import feed, jobs, panel
+from cumulus.sources.wide import read_wide_csv
 
 DAY = dt.date(2020, 12, 11)
 
@@ -58,3 +59,20 @@ def test_delays_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r.delay_days for r in rows] == [1]
+
+
+@pytest.mark.parametrize("name, split", [('Sint "Velia", North', True), ("Two\nlines", False)])
+def test_csv_files_are_split_where_lines_are_rows(spark, tmp_path, name, split):
+    """Made-up names with a comma and quotes, or a line break; both ways of reading give the same rows."""
+    quoted = name.replace('"', '""')
+    lines = ["Province/State,Country/Region,Lat,Long,1/22/20", *[f'"{quoted}",C{i},1,2,{i}' for i in range(3000)]]
+    path = tmp_path / "confirmed.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+        wide = read_wide_csv(spark, str(path))
+        assert (wide.rdd.getNumPartitions() > 1) == split
+        assert {tuple(r) for r in wide.collect()} == {(name, f"C{i}", 1.0, 2.0, i) for i in range(3000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
