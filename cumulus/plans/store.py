@@ -6,8 +6,8 @@ shared folder named by ``spark.checkpoint.dir`` and read back by each
 analysis. Reading it back also cuts the lineage: a lost executor makes
 Spark re-read Parquet files, not rebuild the panel.
 
-The merged panel, the long measure tables and the clean and quarantine
-tables are written the same way by their jobs.
+The merged panel, the long measure tables and the checked
+panel are written the same way by their jobs.
 
 The table's folder name is a fingerprint of the input files (path, size and
 modification time, listed by Spark) and of the library's code, so changed
@@ -27,6 +27,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cumulus.plans import curves, panel
 from cumulus.session import shared_folder
@@ -65,9 +66,13 @@ def _committed(spark: SparkSession, folder: str) -> bool:
 
 
 def stored_table(spark: SparkSession, folder: str, name: str,
-                 build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+                 build: Callable[[], DataFrame], partition_by: str | None = None,
+                 schema: StructType | None = None) -> DataFrame:
     """Table ``name`` derived from the wide tables in ``folder``: built by
-    ``build`` and written once below the shared folder, then read back."""
+    ``build`` and written once below the shared folder, then read back.
+
+    A partitioned table without rows has no files to tell its ``schema``.
+    """
     paths = [table_path(folder, t) for t in WIDE_TABLES.values()]
     target = os.path.join(shared_folder(spark), f"{name}-{input_fingerprint(spark, paths)}")
     if not _committed(spark, target):
@@ -75,7 +80,8 @@ def stored_table(spark: SparkSession, folder: str, name: str,
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(target)
-    return spark.read.parquet(target)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(target)
 
 
 def stored_enriched_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +116,9 @@ def stored_country_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Clean panel rows and set-aside rows with reasons, each written once."""
-    from cumulus.plans.audits import quarantine_split
-
-    enriched = stored_enriched_panel(spark, folder)
-    clean = stored_table(spark, folder, "clean-panel", lambda: quarantine_split(enriched)[0])
-    quarantine = stored_table(spark, folder, "panel-quarantine",
-                              lambda: quarantine_split(enriched)[1])
-    return clean, quarantine
+    """Clean panel rows and set-aside rows with reasons, checked and written in one pass."""
+    from cumulus.plans.audits import checked_panel, quarantine_split
+
+    checked = checked_panel(stored_enriched_panel(spark, folder))
+    return quarantine_split(stored_table(spark, folder, "checked-panel", lambda: checked,
+                                         partition_by="outcome", schema=checked.schema))
