@@ -91,8 +91,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def first_by_hash(rows: DataFrame, size: int) -> DataFrame:
-    """A fixed random sample of at most `size` rows with a doc_id."""
-    return rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(size)
+    """A fixed random sample of rows with distinct doc_ids, `size` or all if fewer: those with the lowest hashes.
+
+    Hashes are spread evenly, so nearly all rows are above the last one taken
+    and stay where they are; only a little over `size` rows are sorted.
+    """
+    digest = F.xxhash64("doc_id", F.lit(7))
+    # The count is within a few percent; twice the size leaves room for that and for chance.
+    share = (2 * size + 100) / max(rows.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    if share < 1:
+        rows = rows.where(digest < F.lit(int((share - 0.5) * 2**64)))
+    return rows.where("doc_id IS NOT NULL").orderBy(digest, "doc_id").limit(size)
 
 
 def gathered(documents: DataFrame, chosen: DataFrame) -> tuple[Features, np.ndarray]:

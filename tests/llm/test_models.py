@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.llm import cross_entropy, quality, toxicity
+from cumulus.llm.features import first_by_hash
 from cumulus.llm.page_text import main_text
 
 
@@ -23,6 +25,13 @@ def corpus(spark):
     return spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
 
 
+@pytest.mark.parametrize("size", [1, 40, 900, 30_000])
+def test_samples_hold_the_lowest_hashes(spark, size):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id").unionByName(spark.sql("SELECT CAST(NULL AS LONG) AS doc_id"))
+    want = rows.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id").limit(size)
+    assert first_by_hash(rows, size).collect() == want.collect()
+
+
 def test_toxicity(corpus):
     rows = [r for r in toxicity.toxicity(*corpus).collect()]
     assert len(rows) == 1502 and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
