@@ -5,14 +5,19 @@ of fewer words is one phrase. Each batch of documents becomes an FM-index over
 its words, in which all phrases are searched at once. Stretches that hold
 words foreign to the items cannot match and stay out of the index.
 
-The items are sent to the tasks in blocks of bounded size, and every block is
-searched in every document, so their number is not limited by memory.
+The items are sent to the tasks as compressed text, in blocks of bounded size.
+Phrases take some fifteen times as much memory as the text that they come from,
+so a task derives those of one block at a time and searches them in all of its
+documents at hand before it turns to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +70,20 @@ def phrases_of(ids: list[str], texts: list[str | None]) -> Phrases | None:
     return Phrases(distinct[:, 1:], distinct[:, 0].astype(np.int64), pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(distinct) + 1)), names)
 
 
-def broadcast_phrases(items: DataFrame) -> list[Broadcast]:
-    """The phrases of all items, in blocks of about BLOCK_BYTES of text each.
+@lru_cache(1)
+def _phrases_in(block: bytes) -> Phrases | None:
+    """Phrases of a sent block. The last ones are kept: with a single block, a worker derives them once."""
+    return phrases_of(*pickle.loads(zlib.decompress(block)))
+
+
+def _each(blocks: list[Broadcast]) -> Iterator[Phrases]:
+    for block in blocks:
+        if (phrases := _phrases_in(block.value)) is not None:
+            yield phrases
+
+
+def broadcast_items(items: DataFrame) -> list[Broadcast]:
+    """All items, compressed, in blocks of about BLOCK_BYTES of text each.
 
     An item without an id takes part under the empty name.
     """
@@ -77,8 +94,8 @@ def broadcast_phrases(items: DataFrame) -> list[Broadcast]:
     held = 0
 
     def send() -> None:
-        if (block := phrases_of(ids, texts)) is not None:
-            out.append(context.broadcast(block))
+        if ids:
+            out.append(context.broadcast(zlib.compress(pickle.dumps((ids, texts)), 1)))
 
     rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     for row in rows.toLocalIterator():
@@ -117,7 +134,7 @@ def _occurrences(found: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
     return np.repeat(which, count), position[index.locate(rows)]
 
 
-def hits(texts: Texts, blocks: list[Phrases]) -> tuple[Words, np.ndarray, list[set[str]]]:
+def hits(texts: Texts, blocks: Iterable[Phrases]) -> tuple[Words, np.ndarray, list[set[str]]]:
     """Words of the documents, which of them are hit, and the items that occur in each document."""
     found = words(texts, LETTERS)
     change = np.zeros(len(found.hash) + 1, np.int64)
@@ -138,11 +155,11 @@ def overlap(documents: DataFrame, items: DataFrame) -> DataFrame:
     Words are runs of letters, A-Z read as a-z. NULL and empty texts have none.
     Items that repeat an id count as one item; items without words never occur.
     """
-    blocks = broadcast_phrases(items)
+    blocks = broadcast_items(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, limit=SHARD_BYTES):
-            found, hit, items_in = hits(texts, [b.value for b in blocks])
+            found, hit, items_in = hits(texts, _each(blocks))
             total = np.concatenate([[0], np.cumsum(hit)])
             columns = [batch.column("doc_id"), pa.array(np.diff(found.offsets)), pa.array(np.diff(total[found.offsets])), pa.array([sorted(x) for x in items_in], pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "item_ids"])
@@ -157,12 +174,12 @@ def without_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     its first word to the last of its last. All rows and columns stay; `n_chars`,
     if there is one, is counted anew, and a NULL text stays NULL.
     """
-    blocks = broadcast_phrases(items)
+    blocks = broadcast_items(items)
     names = documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches, limit=SHARD_BYTES):
-            found, hit, _ = hits(texts, [b.value for b in blocks])
+            found, hit, _ = hits(texts, _each(blocks))
             total = np.concatenate([[0], np.cumsum(hit)])
             clean = batch.column("text").to_pylist()
             for i in np.flatnonzero(np.diff(total[found.offsets])):

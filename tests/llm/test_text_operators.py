@@ -81,7 +81,9 @@ def test_suffix_array():
         assert suffix_array(data).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
-def test_overlap_with_items(spark, documents, texts):
+@pytest.mark.parametrize("block_bytes", [1 << 23, 5])
+def test_overlap_with_items(spark, documents, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
     items = [(1, " ".join(texts[6].split()[30:60])), (1, "ab CD"), (2, None), (None, "nowhere to be found"), (3, "A"), (12, "gamma alpha")]
     word = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     phrases = {}
