@@ -187,3 +187,15 @@ def test_day_missing_from_another_table_matches_nothing_there(spark):
         rows = panel.merged_panel(wides).groupBy("date").count().orderBy("date").collect()
         # Two rows match on the first day for each table that lacks the second one.
         assert [r["count"] for r in rows] == [2 ** len(lacking), 1]
+
+
+@pytest.mark.parametrize("build", [panel.enriched_panel, panel.merged_panel])
+def test_wide_tables_are_not_broadcast(spark, tmp_path, capsys, build):
+    """Even tables under the broadcast threshold: Spark underestimates rows that hold a series."""
+    wides = {}
+    for m, rows in (("confirmed", CONFIRMED), ("dead", DEAD), ("recovered", RECOVERED)):
+        _frame(spark, rows).write.parquet(f"{tmp_path}/{m}")
+        wides[m] = spark.read.parquet(f"{tmp_path}/{m}")
+    build(wides).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
