@@ -93,6 +93,25 @@ def test_repaired_totals(spark):
     assert rows == {("A", 1): (2, 1, None), ("A", 2): (4, 1, None), ("A", 3): (6, 1, None), ("A", 4): (13, 1, None)} | {("B", d): (0, None, None) for d in range(1, 5)}
 
 
+def test_totals_are_one_row_per_country_and_measure(spark):
+    """Made-up tables; the second has a day that the first lacks."""
+    cases = wide(spark, [(None, "A", 0.0, 0.0, 1, 2), ("x", "A", 0.0, 0.0, 1, 4)], 2)
+    deaths = wide(spark, [(None, "A", 0.0, 0.0, 0, 1, 1)], 3)
+    totals = curves.repaired_totals({"confirmed": cases, "dead": deaths})
+    assert {r.measure: r.total for r in totals.collect()} == {"confirmed": [2, 6, 6], "deaths": [0, 1, 1]}
+    confirmed = curves.on_dates(totals.where("measure = 'confirmed'"), curves.calendar([cases, deaths]), curves.calendar([cases]))
+    assert [(r.date.day, r.total) for r in curves.daily_totals(confirmed).orderBy("date").collect()] == [(1, 2), (2, 6)]
+
+
+def test_models_return_few_countries_at_once():
+    """A worker holds the rows of AT_ONCE countries, not those of a whole batch."""
+    n = 2 * curves.AT_ONCE + 1
+    batch = pd.DataFrame({"country": [str(i) for i in range(n)], "total": [np.arange(3.0)] * n})
+    parts = list(curves.model_frames([batch], lambda total: [(v,) for v in total], ["country", "total"]))
+    assert [len(p) for p in parts] == [3 * curves.AT_ONCE, 3 * curves.AT_ONCE, 3]
+    assert pd.concat(parts).country.tolist() == [c for c in batch.country for _ in range(3)]
+
+
 def test_forecast_job(spark, sf001):
     rows = jobs.confirmed_forecast(spark, sf001).toPandas()
     error = lambda name: (rows[name] - rows.confirmed).abs().sum()
