@@ -53,3 +53,10 @@ def test_full_report(spark, sf0001):
     first = {r.table_name: r.n_rows for r in jobs.full_report(spark, sf0001).collect()}
     again = {r.table_name: r.n_rows for r in jobs.full_report(spark, sf0001).collect()}
     assert first == again and len(first) == 32 and first["country_daily_report"] == 15 and first["country_count"] == 1
+
+
+def test_nowcast_repeats_no_report_per_day(spark, sf0001):
+    plan = feed_nowcast(read_feed(spark, f"{sf0001}/case_reports.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("Generate explode")[1:]
+    # Days are laid out only above the step that gathers a location's reports.
+    assert len(below) == 2 and all("collect_list" in part for part in below)
