@@ -60,3 +60,8 @@ def test_nowcast_repeats_no_report_per_day(spark, sf0001):
     below = plan.split("Generate explode")[1:]
     # Days are laid out only above the step that gathers a location's reports.
     assert len(below) == 2 and all("collect_list" in part for part in below)
+
+
+def test_each_measure_is_a_table_of_its_own(spark, sf0001):
+    files = jobs.ingest_measure_long(spark, sf0001).inputFiles()
+    assert {f.split("/")[-2].rsplit("-", 1)[0] for f in files} == {"confirmed-long", "dead-long", "recovered-long"}
