@@ -55,13 +55,18 @@ def test_full_report(spark, sf0001):
     assert first == again and len(first) == 32 and first["country_daily_report"] == 15 and first["country_count"] == 1
 
 
-def test_nowcast_repeats_no_report_per_day(spark, sf0001):
-    plan = feed_nowcast(read_feed(spark, f"{sf0001}/case_reports.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+def test_nowcast_repeats_no_report_per_day(spark):
+    report = (1, "B", None, dt.date(2021, 1, 1), dt.datetime(2021, 1, 1, 20), 5, 0, None)
+    plan = feed_nowcast(spark.createDataFrame([report], FEED_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     below = plan.split("Generate explode")[1:]
     # Days are laid out only above the step that gathers a location's reports.
     assert len(below) == 2 and all("collect_list" in part for part in below)
 
 
-def test_each_measure_is_a_table_of_its_own(spark, sf0001):
-    files = jobs.ingest_measure_long(spark, sf0001).inputFiles()
-    assert {f.split("/")[-2].rsplit("-", 1)[0] for f in files} == {"confirmed-long", "dead-long", "recovered-long"}
+def test_each_measure_is_a_table_of_its_own(spark, tmp_path):
+    columns = "province_state string, country_region string, lat double, long double, d_2020_01_22 long"
+    for i, table in enumerate(("confirmed_wide", "deaths_wide", "recovered_wide")):
+        spark.createDataFrame([("x", "A", 1.0, 2.0, i)], columns).write.parquet(f"{tmp_path}/{table}.parquet")
+    long = jobs.ingest_measure_long(spark, str(tmp_path))
+    assert {(r.measure, r.value) for r in long.collect()} == {("confirmed", 0), ("dead", 1), ("recovered", 2)}
+    assert {f.split("/")[-2].rsplit("-", 1)[0] for f in long.inputFiles()} == {"confirmed-long", "dead-long", "recovered-long"}
