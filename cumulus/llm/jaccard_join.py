@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import components
-from cumulus.llm.keys import with_keys, without_keys
+from cumulus.llm.keys import listed, with_keys, without_keys
 from cumulus.llm.text import SPACED, Texts, chunks, mix, shingles, words
 
 #: One in so many shingles of a set has to be among the marks of similar sets too.
 SHARED = 10
 #: Documents of a bundle, about.
 BUNDLE = 256
+#: Shingles of more documents than this are ordered as if they had so many.
+MOST_HOLDERS = 2**23 - 1
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,16 +121,20 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each document's prefix that others hold too (those held by one document come first).
 
     Shingles are told apart by 40 bits here. Two that look alike count as one in
-    every set, which may add a candidate but hides none.
+    every set, which may add a candidate but hides none. The bits above hold how
+    many documents have it, so that one number both names and orders a shingle.
     """
     held = sets.select("doc_id", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftrightunsigned("shingle", 24))
     common = held.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    per_document = held.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("common"))
-    n = F.size("shingles")
+    ranked = F.shiftleft(F.least("df", F.lit(MOST_HOLDERS)), 40).bitwiseOR(F.col("shingle"))
+    per_document = held.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(ranked)).alias("common"))
+    n = F.col("n")
     length = n - F.ceil(n * percent / 100) + 1
     return (
-        sets.join(per_document, "doc_id")
-        .select("doc_id", n.alias("n"), F.col("common.shingle").alias("common"), (length - n + F.size("common")).cast("int").alias("room"))
+        # Only sizes go through this join, not the sets.
+        sets.select("doc_id", F.size("shingles").alias("n"))
+        .join(per_document, "doc_id")
+        .select("doc_id", "n", "common", (length - n + F.size("common")).cast("int").alias("room"))
         .where("room > 0")
         .select("doc_id", "n", F.slice("common", F.lit(1), F.col("room")).alias("prefix"))
     )
@@ -161,6 +167,13 @@ def _open_pairs(touched: DataFrame) -> DataFrame:
     return pairs.where("NOT (x.low = x.high AND y.low = y.high AND x.low = y.low)").select(F.col("x.bundle").alias("left"), F.col("y.bundle").alias("right")).distinct()
 
 
+def _pair_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents of both bundles of every pair: left, right, doc_id."""
+    left = pairs.join(members, pairs.left == members.bundle)
+    right = pairs.where("left <> right").join(members, F.col("right") == members.bundle)
+    return left.select("left", "right", "doc_id").unionByName(right.select("left", "right", "doc_id"))
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Matrix of the sets whose similarity is at least `percent` / 100."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -226,13 +239,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = _sets(with_keys(documents, close, "doc_id").dropDuplicates(["doc_id"]), size).checkpoint()
     prefixes = _prefixes(sets, percent).checkpoint()
     members = _bundles(prefixes).checkpoint()
-    located = members.join(sets, "doc_id")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(located, pairs.left == located.bundle)
-        right = pairs.where("left <> right").join(located, F.col("right") == located.bundle)
-        columns = ["left", "right", "doc_id", "shingles"]
-        return left.select(columns).unionByName(right.select(columns)).groupBy("left", "right").applyInArrow(_verify(percent), "a long, b long").checkpoint()
+        located = sets.join(listed(_pair_members(pairs, members)), "doc_id").select("left", "right", "doc_id", "shingles")
+        return located.groupBy("left", "right").applyInArrow(_verify(percent), "a long, b long").checkpoint()
 
     held = prefixes.select("doc_id", F.explode("prefix").alias("shingle")).join(members, "doc_id")
     links = compared(_first_pairs(held.select("shingle", "bundle").distinct()).checkpoint())

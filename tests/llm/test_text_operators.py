@@ -53,6 +53,17 @@ def test_pairs_grow_with_near_copies(spark, monkeypatch):
     assert counts[2] <= 2.5 * counts[0] and counts[1] == counts[3] == 0
 
 
+def test_prefixes_join_sizes_not_sets(spark, monkeypatch):
+    """Shingles held by many are cut to the same order for all, and no set goes through the last join."""
+    monkeypatch.setattr(jaccard_join, "MOST_HOLDERS", 2)
+    shared, high = [i << 24 for i in range(1, 20)], 2 << 40
+    sets = spark.createDataFrame([(1, [*shared, 99 << 24]), (2, shared), (3, shared[:5])], "doc_id long, shingles array<long>")
+    prefixes = jaccard_join._prefixes(sets, 90)
+    assert {r.doc_id: (r.n, r.prefix) for r in prefixes.collect()} == {1: (20, [high + 1, high + 2]), 2: (19, [high + 1, high + 2]), 3: (5, [high + 1])}
+    plan = prefixes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("size(shingles")
+
+
 @pytest.mark.parametrize("sorted_bytes", [1 << 22, 500])
 def test_repeated_bytes(spark, texts, monkeypatch, sorted_bytes):
     """Also with a made-up notice that many texts go on from in their own way, too much of it to sort at once."""
