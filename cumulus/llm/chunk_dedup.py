@@ -184,7 +184,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     copies = later_copies(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "left", "right")).alias(spans))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _ in chunks(batches):
             pairs = zip(batch.column("text").to_pylist(), batch.column(spans).to_pylist())
             texts = [_shortened(text, found) if text and found else text for text, found in pairs]
             new = {"text": pa.array(texts, pa.large_string())}

@@ -98,9 +98,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@lru_cache(4)
+@lru_cache(1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2^64, and of its inverse."""
+    """Powers of an odd base modulo 2^64, and of its inverse.
+
+    Only the last ones are kept, so those of a long text go with the next short one.
+    """
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         p = np.ones(1, np.uint64)
@@ -132,6 +135,18 @@ class RangeHash:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of words in order, taken over about CHUNK_BYTES at once: prefix sums need many times the memory of their text."""
+    out = np.zeros(len(start), np.uint64)
+    first = 0
+    while first < len(start):
+        after = max(int(np.searchsorted(end, start[first] + CHUNK_BYTES)), first + 1)
+        a, b = start[first], end[after - 1]
+        out[first:after] = RangeHash(data[a:b], lower=True)(start[first:after] - a, end[first:after] - a)
+        first = after
+    return out
+
+
 def words(texts: Texts, table: np.ndarray = SPACED) -> Words:
     """Words of every document, with A-Z read as a-z."""
     inside = np.zeros(len(texts.data) + 1, bool)
@@ -148,7 +163,7 @@ def words(texts: Texts, table: np.ndarray = SPACED) -> Words:
     cut = bounds[(bounds > 0)]
     stops[cut] |= inside[cut - 1]
     end = np.flatnonzero(stops)
-    return Words(start, end, RangeHash(texts.data, lower=True)(start, end), np.searchsorted(start, texts.offsets))
+    return Words(start, end, _word_hashes(texts.data, start, end), np.searchsorted(start, texts.offsets))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

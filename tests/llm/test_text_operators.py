@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from cumulus.llm import chunk_dedup, decontaminate, fingerprint, jaccard_join, mixture, repeated_bytes
 from cumulus.llm.suffixes import suffix_array
+from cumulus.llm.text import Texts, words
 
 
 def lowered(text, pattern):
@@ -210,3 +212,20 @@ def test_clashing_columns_and_repeated_rows(spark, documents):
     items = spark.createDataFrame([("i", "alpha1 beta7 gamma alpha2 beta14 gamma")], "item_id string, text string")
     clean = decontaminate.without_items(rows, items)
     assert clean.columns == rows.columns and clean.count() == rows.count()
+
+
+def test_words_of_long_texts_take_little_memory():
+    """Words of a long text are hashed piece by piece, to the same hashes."""
+    raw = np.random.default_rng(3).choice(np.frombuffer(b"abcdefg ", np.uint8), 4 << 20)
+    half = len(raw) // 2
+    tracemalloc.start()
+    try:
+        found = words(Texts(raw, np.array([0, half, len(raw)])))
+        kept, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 12 * len(raw) and most < 20 * len(raw)
+    some = slice(len(found.hash) - 1000, len(found.hash))
+    start, end = found.start[some], found.end[some]
+    alone = words(Texts(raw[start[0] :], np.array([0, len(raw) - start[0]])))
+    assert (alone.end - alone.start == end - start).all() and (alone.hash == found.hash[some]).all()
