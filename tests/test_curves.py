@@ -93,6 +93,30 @@ def test_repaired_totals(spark):
     assert rows == {("A", 1): (2, 1, None), ("A", 2): (4, 1, None), ("A", 3): (6, 1, None), ("A", 4): (13, 1, None)} | {("B", d): (0, None, None) for d in range(1, 5)}
 
 
+def test_single_locations_stay_where_they_are_read(spark):
+    """Made-up tables; only a location on several rows is exchanged, and a date may have two columns."""
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    cases = wide(spark, [(None, "A", 0.0, 0.0, 1, 2), ("x", "A", 0.0, 0.0, 1, 4)], 2)
+    dates = curves.calendar([cases])
+    assert "Exchange" not in plan(curves.location_curves(cases, dates))
+    again = cases.unionByName(wide(spark, [("x ", " A", 0.0, 0.0, 3, None)], 2))
+    found = {r.subregion: r.curve for r in curves.location_curves(again, dates).collect()}
+    assert found == {"": [1, 2], "x": [2, 4]}
+    assert [r.total for r in curves.country_curves(again, dates).collect()] == [[3, 6]]
+
+
+def test_countries_add_up_over_batches(spark):
+    """Made-up rows: a country's locations lie in several batches, between those of others and of none."""
+    rows = [(str(i), ["A", "B", None][i % 3], 0.0, 0.0, i, 2 * i) for i in range(60)]
+    cases = wide(spark, rows, 2).repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = {r.country: r.total for r in curves.country_curves(cases, curves.calendar([cases])).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found == {c: [s, 2 * s] for k, c in enumerate(["A", "B", None]) for s in [sum(range(k, 60, 3))]}
+
+
 def test_totals_are_one_row_per_country_and_measure(spark):
     """Made-up tables; the second has a day that the first lacks."""
     cases = wide(spark, [(None, "A", 0.0, 0.0, 1, 2), ("x", "A", 0.0, 0.0, 1, 4)], 2)
