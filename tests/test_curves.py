@@ -117,6 +117,12 @@ def test_countries_add_up_over_batches(spark):
     assert found == {c: [s, 2 * s] for k, c in enumerate(["A", "B", None]) for s in [sum(range(k, 60, 3))]}
 
 
+def test_arrays_are_exchanged_before_they_are_sorted(spark):
+    totals = spark.createDataFrame([("confirmed", "A", [1], [2.0])], "measure string, country string, day array<int>, total array<double>")
+    plan = curves.repaired_country_series(totals)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_totals_are_one_row_per_country_and_measure(spark):
     """Made-up tables; the second has a day that the first lacks."""
     cases = wide(spark, [(None, "A", 0.0, 0.0, 1, 2), ("x", "A", 0.0, 0.0, 1, 4)], 2)
