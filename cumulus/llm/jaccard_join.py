@@ -125,9 +125,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     many documents have it, so that one number both names and orders a shingle.
     """
     held = sets.select("doc_id", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftrightunsigned("shingle", 24))
-    common = held.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    # Counted where a shingle's rows meet, so they are exchanged once and no counts besides.
+    common = held.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
     ranked = F.shiftleft(F.least("df", F.lit(MOST_HOLDERS)), 40).bitwiseOR(F.col("shingle"))
-    per_document = held.join(common, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(ranked)).alias("common"))
+    per_document = common.groupBy("doc_id").agg(F.sort_array(F.collect_list(ranked)).alias("common"))
     n = F.col("n")
     length = n - F.ceil(n * percent / 100) + 1
     return (

@@ -229,3 +229,11 @@ def test_words_of_long_texts_take_little_memory():
     start, end = found.start[some], found.end[some]
     alone = words(Texts(raw[start[0] :], np.array([0, len(raw) - start[0]])))
     assert (alone.end - alone.start == end - start).all() and (alone.hash == found.hash[some]).all()
+
+
+def test_shingles_are_counted_where_they_meet(spark):
+    """Made-up sets: the prefixes hold shared shingles only, and no counts are joined to them."""
+    sets = spark.createDataFrame([(1, [k << 24 for k in (1, 2, 3)]), (2, [k << 24 for k in (1, 2, 4)]), (3, [5 << 24])], "doc_id long, shingles array<long>")
+    found = jaccard_join._prefixes(sets, 50)
+    assert {r.doc_id: [p & (1 << 40) - 1 for p in r.prefix] for r in found.collect()} == {1: [1], 2: [1]}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
